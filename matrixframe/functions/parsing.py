@@ -30,16 +30,16 @@ def whitespace_tokens(line: Column) -> Column:
 
 def is_integer_token(token: Column) -> Column:
     """True when the token is an integer that fits a BIGINT."""
-    return token.rlike(INTEGER_PATTERN) & F.try_cast(token, "bigint").isNotNull()
+    return token.rlike(INTEGER_PATTERN) & token.try_cast("bigint").isNotNull()
 
 
 def integer_value(token: Column) -> Column:
-    return F.try_cast(token, "bigint")
+    return token.try_cast("bigint")
 
 
 def decimal_value(token: Column) -> Column:
     """The token as a double, or null when it is not a finite decimal number."""
-    as_double = F.try_cast(token, "double")
+    as_double = token.try_cast("double")
     finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
     return F.when(token.rlike(DECIMAL_PATTERN) & finite, as_double)
 
