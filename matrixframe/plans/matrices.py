@@ -191,3 +191,100 @@ def approx_distinct_indices(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("est_rows"), F.lit(0.0)).alias("est_rows"),
         F.coalesce(F.col("est_cols"), F.lit(0.0)).alias("est_cols"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above.
+CURRENT_CELLS_CTE = """
+current AS (
+  SELECT c.dataset_id, CAST(c.i - d.index_base AS BIGINT) AS i, CAST(c.j - d.index_base AS BIGINT) AS j,
+         arg_max(c.v, c.seq) AS v, max(c.seq) AS seq
+  FROM cells c JOIN datasets d ON c.dataset_id = d.dataset_id AND d.kind = 'matrix'
+  WHERE c.v IS NOT NULL AND c.i - d.index_base >= 0 AND c.i - d.index_base < d.n_rows
+    AND c.j - d.index_base >= 0 AND c.j - d.index_base < d.n_cols
+  GROUP BY 1, 2, 3),
+shapes AS (
+  SELECT dataset_id, n_rows, n_cols FROM datasets WHERE kind = 'matrix' AND location = 'cells')
+"""
+
+DROP_ZEROS_SQL = f"WITH {CURRENT_CELLS_CTE} SELECT dataset_id, i, j, v FROM current WHERE v <> 0"
+
+MATRIX_ROW_SQL = f"""WITH {CURRENT_CELLS_CTE}
+SELECT s.dataset_id, CAST(g.j AS BIGINT) AS j, coalesce(c.v, 0.0) AS v
+FROM shapes s, LATERAL (SELECT unnest(range(s.n_cols)) AS j) g
+LEFT JOIN current c ON c.dataset_id = s.dataset_id AND c.i = 38 AND c.j = g.j
+WHERE s.n_rows >= 39"""
+
+MATRIX_STATS_SQL = f"""WITH {CURRENT_CELLS_CTE}
+SELECT s.dataset_id, s.n_rows, s.n_cols, CAST(count(c.v) AS BIGINT) AS entries,
+       CAST(count(c.v) FILTER (WHERE c.v <> 0) AS BIGINT) AS nonzero,
+       CAST(s.n_rows * s.n_cols - count(c.v) FILTER (WHERE c.v <> 0) AS BIGINT) AS zeros,
+       CASE WHEN s.n_rows * s.n_cols = 0 THEN NULL
+            ELSE count(c.v) FILTER (WHERE c.v <> 0) / (s.n_rows * s.n_cols) END AS density
+FROM shapes s LEFT JOIN current c USING (dataset_id)
+GROUP BY s.dataset_id, s.n_rows, s.n_cols"""
+
+FROBENIUS_NORM_SQL = f"""WITH {CURRENT_CELLS_CTE}
+SELECT s.dataset_id, sqrt(coalesce(sum(c.v * c.v), 0)) AS norm
+FROM shapes s LEFT JOIN current c USING (dataset_id) GROUP BY s.dataset_id"""
+
+SORTED_CELLS_SQL = """
+WITH t AS (
+  SELECT DISTINCT c.dataset_id, CAST(c.i - d.index_base AS BIGINT) AS i, CAST(c.j - d.index_base AS BIGINT) AS j,
+         c.v + 0.0 AS v
+  FROM cells c JOIN datasets d ON c.dataset_id = d.dataset_id AND d.kind = 'matrix'
+  WHERE c.v IS NOT NULL)
+SELECT dataset_id, CAST(row_number() OVER (PARTITION BY dataset_id ORDER BY i, j, v) - 1 AS BIGINT) AS pos, i, j, v
+FROM t"""
+
+ROW_SUMS_SQL = f"""WITH {CURRENT_CELLS_CTE}
+SELECT s.dataset_id, CAST(g.i AS BIGINT) AS i, coalesce(sum(c.v), 0.0) AS v
+FROM shapes s, LATERAL (SELECT unnest(range(s.n_rows)) AS i) g
+LEFT JOIN current c ON c.dataset_id = s.dataset_id AND c.i = g.i
+GROUP BY 1, 2"""
+
+GRAM_MATRIX_SQL = f"""WITH {CURRENT_CELLS_CTE}
+SELECT a.dataset_id, a.j AS p, b.j AS q, sum(a.v * b.v) AS v
+FROM current a JOIN current b ON a.dataset_id = b.dataset_id AND a.i = b.i
+WHERE a.v <> 0 AND b.v <> 0
+GROUP BY 1, 2, 3 HAVING sum(a.v * b.v) <> 0"""
+
+MATRIX_POWER_SQL = f"""WITH {CURRENT_CELLS_CTE},
+sq AS (SELECT dataset_id FROM shapes WHERE n_rows = n_cols),
+m AS (SELECT * FROM current WHERE v <> 0 AND dataset_id IN (SELECT dataset_id FROM sq)),
+m2 AS (
+  SELECT a.dataset_id, a.i, b.j, sum(a.v * b.v) AS v
+  FROM m a JOIN m b ON a.dataset_id = b.dataset_id AND a.j = b.i GROUP BY 1, 2, 3 HAVING sum(a.v * b.v) <> 0)
+SELECT a.dataset_id, a.i, b.j, sum(a.v * b.v) AS v
+FROM m2 a JOIN m b ON a.dataset_id = b.dataset_id AND a.j = b.i
+GROUP BY 1, 2, 3 HAVING sum(a.v * b.v) <> 0"""
+
+SQUARE_ROW_SQL = f"""WITH {CURRENT_CELLS_CTE},
+sq AS (SELECT dataset_id, n_rows AS n FROM shapes WHERE n_rows = n_cols AND n_rows >= 39),
+prod AS (
+  SELECT a.dataset_id, b.j, sum(a.v * b.v) AS v
+  FROM current a JOIN current b ON a.dataset_id = b.dataset_id AND a.j = b.i
+  WHERE a.i = 38 GROUP BY 1, 2)
+SELECT s.dataset_id, CAST(g.j AS BIGINT) AS j, coalesce(p.v, 0.0) AS v
+FROM sq s, LATERAL (SELECT unnest(range(s.n)) AS j) g
+LEFT JOIN prod p ON p.dataset_id = s.dataset_id AND p.j = g.j"""
+
+MATRIX_TO_DOCUMENTS_SQL = f"""WITH {CURRENT_CELLS_CTE}
+SELECT dataset_id, CAST(i + 1 AS VARCHAR) || '-' || CAST(j + 1 AS VARCHAR) AS doc_id,
+       i + 1 AS row, j + 1 AS col, v AS val
+FROM current WHERE v <> 0"""
+
+BLOCK_FULLNESS_SQL = f"""WITH {CURRENT_CELLS_CTE}
+SELECT dataset_id, i // 50 AS bi, j // 50 AS bj, CAST(count(*) FILTER (WHERE v <> 0) AS BIGINT) AS nonzero,
+       count(*) FILTER (WHERE v <> 0) = 2500 AS full
+FROM current GROUP BY 1, 2, 3"""
+
+BLOCK_PROFILE_SQL = f"""WITH {CURRENT_CELLS_CTE},
+t AS (SELECT dataset_id, i // 50 AS bi, j // 50 AS bj, count(*) AS n FROM current GROUP BY 1, 2, 3)
+SELECT s.dataset_id, CAST(count(t.n) AS BIGINT) AS tiles, CAST(coalesce(sum(t.n), 0) AS BIGINT) AS entries,
+       sum(t.n) / count(t.n) AS mean_entries
+FROM shapes s LEFT JOIN t USING (dataset_id) GROUP BY s.dataset_id"""
+
+DENSIFY_SQL = f"""WITH {CURRENT_CELLS_CTE}
+SELECT s.dataset_id, CAST(r.i AS BIGINT) AS i, CAST(g.j AS BIGINT) AS j, coalesce(c.v, 0.0) AS v
+FROM shapes s, LATERAL (SELECT unnest(range(s.n_rows)) AS i) r, LATERAL (SELECT unnest(range(s.n_cols)) AS j) g
+LEFT JOIN current c ON c.dataset_id = s.dataset_id AND c.i = r.i AND c.j = g.j"""
