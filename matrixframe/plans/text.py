@@ -192,3 +192,113 @@ def shallow_graph_job(spark: SparkSession, folder: str, out: str | None = None)
     walks = graph_ops.two_hop_counts(adj, ["dataset_id"]).withColumnRenamed("walks", "v")
     sinks.write_matrix_text(walks, f"{out}/two_hop_counts", ["dataset_id"], integer=True)
     return graph_ops.shallow_verdict(adj, vertices, ["dataset_id"], exempt_antidiagonal=True)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above.
+_INT = "'[+-]?[0-9]+'"
+_DEC = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _lines_cte(files: str) -> str:
+    """Parsed, shape-checked lines of the files selected by ``files`` (dataset_id, n_rows, n_cols, index_base)."""
+    return f"""
+files AS ({files}),
+l AS (
+  SELECT m.dataset_id, m.line_no, m.line, f.n_rows, f.n_cols, f.index_base,
+         regexp_replace(m.line, '^\\s+|\\s+$', '', 'g') AS body
+  FROM matrix_lines m JOIN files f USING (dataset_id)),
+t AS (SELECT *, string_split_regex(body, '\\s+') AS tok FROM l WHERE body <> ''),
+p AS (
+  SELECT *,
+    CASE WHEN len(tok) < 3 THEN 'too_few_tokens'
+         WHEN NOT (regexp_full_match(tok[1], {_INT}) AND try_cast(tok[1] AS BIGINT) IS NOT NULL
+                   AND regexp_full_match(tok[2], {_INT}) AND try_cast(tok[2] AS BIGINT) IS NOT NULL) THEN 'bad_index'
+         WHEN NOT coalesce(regexp_full_match(tok[3], {_DEC}) AND isfinite(try_cast(tok[3] AS DOUBLE)), false)
+              THEN 'bad_value' END AS reason0
+  FROM t),
+q AS (
+  SELECT dataset_id, line_no, line, n_rows, n_cols, reason0,
+         CASE WHEN reason0 IS NULL THEN try_cast(tok[1] AS BIGINT) - index_base END AS i,
+         CASE WHEN reason0 IS NULL THEN try_cast(tok[2] AS BIGINT) - index_base END AS j,
+         CASE WHEN reason0 IS NULL THEN try_cast(tok[3] AS DOUBLE) END AS v
+  FROM p),
+imp AS (SELECT dataset_id, max(i) + 1 AS r, max(j) + 1 AS c FROM q WHERE reason0 IS NULL GROUP BY 1),
+s AS (
+  SELECT q.*, coalesce(q.n_rows, imp.r, 0) AS rows, coalesce(q.n_cols, imp.c, 0) AS cols
+  FROM q LEFT JOIN imp USING (dataset_id)),
+r AS (
+  SELECT *, coalesce(reason0, CASE WHEN i < 0 OR i >= rows OR j < 0 OR j >= cols THEN 'out_of_shape' END) AS reason
+  FROM s)
+"""
+
+
+_MATRIX_FILES = "SELECT dataset_id, n_rows, n_cols, index_base FROM datasets WHERE kind = 'matrix' AND location = 'matrix_lines'"
+_GRAPH_FILES = (
+    "SELECT dataset_id, n_rows, n_rows AS n_cols, index_base FROM datasets WHERE kind = 'graph' AND location = 'matrix_lines'"
+)
+
+INGEST_MATRIX_TEXT_SQL = f"""WITH {_lines_cte(_MATRIX_FILES)}
+SELECT dataset_id, CAST(i AS BIGINT) AS i, CAST(j AS BIGINT) AS j, arg_max(v, line_no) AS v
+FROM r WHERE reason IS NULL GROUP BY 1, 2, 3"""
+
+QUARANTINE_MATRIX_LINES_SQL = f"""WITH {_lines_cte(_MATRIX_FILES.replace("kind = 'matrix' AND ", "kind IN ('matrix', 'graph') AND ").replace("n_cols, index_base", "CASE WHEN kind = 'graph' THEN n_rows ELSE n_cols END AS n_cols, index_base"))}
+SELECT dataset_id, line_no, line, reason FROM r WHERE reason IS NOT NULL"""
+
+INGEST_EDGE_TEXT_SQL = f"""WITH {_lines_cte(_GRAPH_FILES)}
+SELECT dataset_id, line_no, CAST(i AS BIGINT) AS src, CAST(j AS BIGINT) AS dst, v AS weight
+FROM r WHERE reason IS NULL"""
+
+INGEST_VECTOR_TEXT_SQL = f"""
+WITH e AS (
+  SELECT v.dataset_id, v.line_no AS i,
+         rtrim(string_split(regexp_replace(v.line, '\\r$', ''), ' ')[2], '])') AS tok
+  FROM vector_lines v JOIN datasets d ON v.dataset_id = d.dataset_id AND d.kind = 'vector'),
+x AS (SELECT dataset_id, i,
+             CASE WHEN coalesce(regexp_full_match(tok, {_DEC}) AND isfinite(try_cast(tok AS DOUBLE)), false)
+                  THEN try_cast(tok AS DOUBLE) END AS v FROM e)
+SELECT dataset_id, i, v, v IS NOT NULL AS valid FROM x"""
+
+MATRIX_SHAPE_SQL = f"""WITH {_lines_cte(_MATRIX_FILES)},
+m AS (SELECT dataset_id, location, n_rows, n_cols, index_base FROM datasets WHERE kind = 'matrix'),
+entries AS (
+  SELECT c.dataset_id, c.i - m.index_base AS i, c.j - m.index_base AS j
+  FROM cells c JOIN m ON c.dataset_id = m.dataset_id AND m.location = 'cells' WHERE c.v IS NOT NULL
+  UNION ALL SELECT dataset_id, i, j FROM q WHERE reason0 IS NULL),
+big AS (SELECT dataset_id, max(i) AS max_i, max(j) AS max_j FROM entries WHERE i >= 0 AND j >= 0 GROUP BY 1)
+SELECT m.dataset_id, CAST(max_i AS BIGINT) AS max_i, CAST(max_j AS BIGINT) AS max_j,
+       CAST(coalesce(max_i + 1, 0) AS BIGINT) AS implied_rows, CAST(coalesce(max_j + 1, 0) AS BIGINT) AS implied_cols,
+       m.n_rows AS declared_rows, m.n_cols AS declared_cols,
+       coalesce(max_i + 1, 0) <= m.n_rows AND coalesce(max_j + 1, 0) <= m.n_cols AS fits
+FROM m LEFT JOIN big USING (dataset_id)"""
+
+TILE_SCAN_REPORT_SQL = f"""WITH {_lines_cte(_MATRIX_FILES)},
+cells_ AS (SELECT dataset_id, i, j, arg_max(v, line_no) AS v FROM r WHERE reason IS NULL GROUP BY 1, 2, 3),
+shape AS (
+  SELECT f.dataset_id, coalesce(f.n_rows, imp.r, 0) AS n_rows, coalesce(f.n_cols, imp.c, 0) AS n_cols
+  FROM files f LEFT JOIN imp USING (dataset_id)),
+tiles AS (SELECT dataset_id, i // 50, j // 50, count(*) FILTER (WHERE v <> 0) = 2500 AS is_full
+          FROM cells_ GROUP BY 1, 2, 3),
+tt AS (SELECT dataset_id, count(*) AS tiles, count(*) FILTER (WHERE is_full) AS full_tiles FROM tiles GROUP BY 1),
+c AS (SELECT dataset_id, max(i) AS max_i, max(j) AS max_j, count(*) AS n FROM cells_ GROUP BY 1)
+SELECT s.dataset_id, CAST(c.max_i AS BIGINT) AS max_i, CAST(c.max_j AS BIGINT) AS max_j,
+       CAST(s.n_rows AS BIGINT) AS n_rows, CAST(s.n_cols AS BIGINT) AS n_cols,
+       CAST(coalesce(tt.tiles, 0) AS BIGINT) AS tiles, CAST(coalesce(tt.full_tiles, 0) AS BIGINT) AS full_tiles,
+       coalesce(tt.tiles, 0) = coalesce(tt.full_tiles, 0) AS all_full,
+       CASE WHEN coalesce(tt.tiles, 0) > 0 THEN c.n / tt.tiles END AS mean_entries
+FROM shape s LEFT JOIN c USING (dataset_id) LEFT JOIN tt USING (dataset_id)"""
+
+SHALLOW_GRAPH_JOB_SQL = f"""WITH {_lines_cte(_GRAPH_FILES)},
+g AS (SELECT dataset_id, n_rows AS n FROM files),
+adj AS (SELECT DISTINCT dataset_id, i, j FROM r WHERE reason IS NULL),
+two AS (SELECT a.dataset_id, a.i, b.j FROM adj a JOIN adj b ON a.dataset_id = b.dataset_id AND a.j = b.i),
+reach AS (SELECT DISTINCT * FROM (SELECT * FROM adj UNION ALL SELECT * FROM two)),
+pairs AS (
+  SELECT g.dataset_id, g.n, a.i, b.j
+  FROM g, LATERAL (SELECT unnest(range(g.n)) AS i) a, LATERAL (SELECT unnest(range(g.n)) AS j) b
+  WHERE a.i <> b.j AND a.i + b.j <> g.n - 1),
+f AS (SELECT p.* FROM pairs p ANTI JOIN reach r ON p.dataset_id = r.dataset_id AND p.i = r.i AND p.j = r.j),
+w AS (SELECT dataset_id, count(*) AS failing_pairs, min(i * 1000000 + j) AS code FROM f GROUP BY 1)
+SELECT g.dataset_id, CAST(g.n AS BIGINT) AS n, coalesce(w.failing_pairs, 0) = 0 AS is_shallow,
+       CAST(coalesce(w.failing_pairs, 0) AS BIGINT) AS failing_pairs,
+       CAST(w.code // 1000000 AS BIGINT) AS witness_i, CAST(w.code % 1000000 AS BIGINT) AS witness_j
+FROM g LEFT JOIN w USING (dataset_id)"""
