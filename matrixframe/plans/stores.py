@@ -78,3 +78,43 @@ def random_matrix_to_store(spark: SparkSession, folder: str, out: str | None = N
         .parquet(f"{out}/stores")
     )
     return documents
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above.
+CURRENT_DOCUMENTS_CTE = """
+st AS (SELECT dataset_id AS store_id, n_rows AS n FROM datasets WHERE kind = 'store'),
+cur AS (
+  SELECT store_id, doc_id, arg_max(doc, write_seq) AS doc, max(write_seq) AS write_seq
+  FROM cell_docs GROUP BY 1, 2)
+"""
+
+LOAD_DOCS_MATRIX_SQL = f"""WITH {CURRENT_DOCUMENTS_CTE},
+b AS (SELECT c.store_id, c.doc.row - 1 AS i, c.doc.col - 1 AS j, c.doc.val AS v, c.write_seq, s.n
+      FROM cur c JOIN st s USING (store_id))
+SELECT store_id, i, j, arg_max(v, write_seq) AS v FROM b
+WHERE i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL AND i >= 0 AND i < n AND j >= 0 AND j < n
+GROUP BY 1, 2, 3"""
+
+VALIDATE_CELL_DOCS_SQL = f"""WITH {CURRENT_DOCUMENTS_CTE},
+x AS (
+  SELECT c.store_id, c.doc_id, c.write_seq,
+    CASE WHEN c.doc.row IS NULL OR c.doc.col IS NULL OR c.doc.val IS NULL THEN 'null_field'
+         WHEN c.doc_id <> CAST(c.doc.row AS VARCHAR) || '-' || CAST(c.doc.col AS VARCHAR) THEN 'id_mismatch'
+         WHEN NOT coalesce(c.doc.row BETWEEN 1 AND s.n AND c.doc.col BETWEEN 1 AND s.n, false) THEN 'out_of_shape'
+    END AS reason
+  FROM cur c LEFT JOIN st s USING (store_id))
+SELECT * FROM x WHERE reason IS NOT NULL"""
+
+STORE_MATRIX_STATS_SQL = f"""WITH {CURRENT_DOCUMENTS_CTE},
+b AS (SELECT c.store_id, c.doc.row - 1 AS i, c.doc.col - 1 AS j, c.doc.val AS v, c.write_seq, s.n
+      FROM cur c JOIN st s USING (store_id)),
+m AS (SELECT store_id, i, j, arg_max(v, write_seq) AS v FROM b
+      WHERE i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL AND i >= 0 AND i < n AND j >= 0 AND j < n GROUP BY 1, 2, 3)
+SELECT s.store_id, CAST(s.n AS BIGINT) AS n, CAST(count(m.v) AS BIGINT) AS entries,
+       CAST(count(m.v) FILTER (WHERE m.v <> 0) AS BIGINT) AS nonzero,
+       CASE WHEN s.n <> 0 THEN count(m.v) FILTER (WHERE m.v <> 0) / (s.n * s.n) END AS density,
+       sqrt(coalesce(sum(m.v * m.v), 0)) AS norm
+FROM st s LEFT JOIN m USING (store_id) GROUP BY s.store_id, s.n"""
+
+STREAM_DOC_STORE_SQL = f"""WITH {CURRENT_DOCUMENTS_CTE}
+SELECT store_id, doc_id, doc.row AS row, doc.col AS col, doc.val AS val, write_seq FROM cur"""
