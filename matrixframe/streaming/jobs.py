@@ -29,12 +29,21 @@ from matrixframe.streaming.versioned import VersionedTable
 
 
 def log_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The log table of ``folder`` as a file stream with its declared schema."""
+    """The log table of ``folder`` as a file stream with its declared schema.
+
+    A table stored as a folder streams its part files as they arrive; a table
+    stored as one file is read as a single batch.
+    """
+    from matrixframe.session import is_folder
+
     schema = read_table(spark, folder, table).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder.rstrip("/"))
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder.rstrip("/"))
 
 
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
@@ -67,22 +76,22 @@ def _latest_cells_tables(spark: SparkSession, folder: str, out: str, with_stats:
     return cells, figures, shapes, handle
 
 
-def stream_latest_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_latest_cells(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep each matrix's current cells from the cell log stream; returns the table."""
     out = out or job_folder(spark, "stream_latest_cells", folder)
     cells, _, _, handle = _latest_cells_tables(spark, folder, out, with_stats=False)
-    _run(log_stream(spark, folder, "cells"), handle, f"{out}/checkpoint")
+    _run(log_stream(spark, folder, "cells", max_files), handle, f"{out}/checkpoint")
     current = cells.read()
     if current is None:
         return spark.createDataFrame([], "dataset_id bigint, i bigint, j bigint, v double")
     return current.select("dataset_id", "i", "j", "v")
 
 
-def stream_matrix_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_matrix_stats(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep per-matrix entry, non-zero and density figures current from the cell log stream."""
     out = out or job_folder(spark, "stream_matrix_stats", folder)
     _, figures, shapes, handle = _latest_cells_tables(spark, folder, out, with_stats=True)
-    _run(log_stream(spark, folder, "cells"), handle, f"{out}/checkpoint")
+    _run(log_stream(spark, folder, "cells", max_files), handle, f"{out}/checkpoint")
     current = figures.read()
     empty = stats.matrix_stats(
         spark.createDataFrame([], "dataset_id bigint, i bigint, j bigint, v double"), shapes, ["dataset_id"]
@@ -94,7 +103,7 @@ def stream_matrix_stats(spark: SparkSession, folder: str, out: str | None = None
     return current.select(*empty.columns).unionByName(missing)
 
 
-def stream_doc_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_doc_store(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep each store's current documents from the document write log stream."""
     out = out or job_folder(spark, "stream_doc_store", folder)
     table = VersionedTable(spark, f"{out}/documents", ["store_id", "doc_id"], "write_seq")
@@ -113,7 +122,7 @@ def stream_doc_store(spark: SparkSession, folder: str, out: str | None = None) -
             batch_id,
         )
 
-    _run(log_stream(spark, folder, "cell_docs"), handle, f"{out}/checkpoint")
+    _run(log_stream(spark, folder, "cell_docs", max_files), handle, f"{out}/checkpoint")
     current = table.read()
     if current is None:
         return spark.createDataFrame(
@@ -122,7 +131,7 @@ def stream_doc_store(spark: SparkSession, folder: str, out: str | None = None) -
     return current.select("store_id", "doc_id", "row", "col", "val", "write_seq")
 
 
-def stream_graph_shallow(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def stream_graph_shallow(spark: SparkSession, folder: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep each graph's two-step reachability verdict current as edges arrive.
 
     The adjacency is the stream's state table; after each batch, only the
@@ -142,7 +151,7 @@ def stream_graph_shallow(spark: SparkSession, folder: str, out: str | None = Non
         )
         verdicts.merge(fresh.withColumn("__version", F.lit(batch_id)), batch_id)
 
-    _run(log_stream(spark, folder, "edges"), handle, f"{out}/checkpoint")
+    _run(log_stream(spark, folder, "edges", max_files), handle, f"{out}/checkpoint")
     no_edges = spark.createDataFrame([], "dataset_id bigint, i bigint, j bigint, v double")
     baseline = graph_ops.shallow_verdict(no_edges, vertices, ["dataset_id"])
     current = verdicts.read()
