@@ -288,3 +288,10 @@ DENSIFY_SQL = f"""WITH {CURRENT_CELLS_CTE}
 SELECT s.dataset_id, CAST(r.i AS BIGINT) AS i, CAST(g.j AS BIGINT) AS j, coalesce(c.v, 0.0) AS v
 FROM shapes s, LATERAL (SELECT unnest(range(s.n_rows)) AS i) r, LATERAL (SELECT unnest(range(s.n_cols)) AS j) g
 LEFT JOIN current c ON c.dataset_id = s.dataset_id AND c.i = r.i AND c.j = g.j"""
+
+
+def spectral_norm(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest singular value of every typed matrix (0 without non-zero cells)."""
+    from matrixframe.operators.spectral import largest_singular_value
+
+    return largest_singular_value(current_cells(spark, folder), matrix_shapes(spark, folder), KEYS)
