@@ -37,9 +37,7 @@ def store_matrix_stats(spark: SparkSession, folder: str) -> DataFrame:
     stores = store_catalog(spark, folder)
     m = docs.from_documents(current_store_documents(spark, folder), stores, "store_id")
     shapes = stores.select("store_id", F.col("n").alias("n_rows"), F.col("n").alias("n_cols"))
-    counts = stats.matrix_stats(m, shapes, KEYS)
-    norms = stats.frobenius_norm(m, shapes, KEYS)
-    return counts.join(norms, KEYS).select(
+    return stats.matrix_report(m, shapes, KEYS).select(
         "store_id", F.col("n_rows").alias("n"), "entries", "nonzero", "density", "norm"
     )
 
