@@ -1,8 +1,9 @@
 """Session-level helpers: the shared work folder and lineage cuts.
 
 Iterative jobs (graph frontiers, power iterations) and jobs that publish tables
-need a folder that every executor can reach. The library never invents one: it
-uses the folder the cluster names in ``spark.checkpoint.dir``.
+need a folder that every executor can reach. The library uses the folder the
+cluster names in ``spark.checkpoint.dir``; only a single-machine (``local``)
+session without one gets a temporary folder, and any other session fails.
 """
 
 from __future__ import annotations
