@@ -76,6 +76,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and return it read back.
+
+    The written copy survives lost executors, later plans start from it, and
+    its size on disk is the estimate Spark plans with. Each call writes a new
+    folder; expire the ``scratch`` folders along with other old checkpoints.
+    """
+    path = f"{scratch_folder(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
