@@ -38,8 +38,8 @@ FREQUENT_FROM = 64
 MOST_FREQUENT = 65_536
 #: Sets that can miss more shingles than this are indexed by single shingles only.
 PAIRED_MISSES = 24
-#: 64-bit words of the parity sketch.
-SKETCH_WORDS = 8
+#: Bits of the smallest parity sketch.
+SKETCH_BITS = 512
 
 
 def _sets(batch: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
@@ -113,9 +113,13 @@ def _signatures(s: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray
 
 
 def _sketch(s: np.ndarray) -> np.ndarray:
-    """Parities of the set's members by slot: two sets differ in at least as many members as sketches in bits."""
-    slots = np.bincount((mix(s) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(slots.astype(np.uint8)).view(np.int64)
+    """Parities of the set's members by slot: two sets differ in at least as many members as sketches in bits.
+
+    There is about a slot for each member. Slots are a power of two, so a longer sketch folds onto a shorter one.
+    """
+    slots = 1 << max(SKETCH_BITS.bit_length() - 1, (len(s) - 1).bit_length())
+    odd = np.bincount((mix(s) & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _index(docs: DataFrame, k: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -142,7 +146,9 @@ def _overlap_needed(percent: int) -> str:
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """Of the candidate pairs ``(a, b)``, those whose sets are similar enough."""
-    bits = " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH_WORDS))
+    fold = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (x, y) -> x ^ y)"
+    one, other = (f"if(size({x}) > size({y}), {fold.format(x)}, {x})" for x, y in (("sa", "sb"), ("sb", "sa")))
+    bits = f"aggregate(zip_with({one}, {other}, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
     a = nodes.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("sa"))
     b = nodes.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("sb"))
     close = stage_table(
@@ -178,8 +184,10 @@ def similar_texts(
     Case of A to Z is ignored. ``component_id`` is the smallest id that can be reached
     over links, the row's own included. A text with fewer words than a shingle is
     one shingle; a null text or one without words has none and links to nothing. Rows with the same id count as one document in links. A row
-    with a null id belongs to the component of an equal text, or to none (null).
+    with a null id belongs to the component of an equal text, or to none (null). ``percent`` is 50 or more.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must be from 50 to 100")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     index = stage_table(_index(docs, shingle_words, percent, _frequent(docs, shingle_words)), "shingle-index")
     folded = stage_table(
