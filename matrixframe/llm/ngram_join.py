@@ -33,7 +33,7 @@ from matrixframe.session import stage_table
 from matrixframe.sources.tables import read_table
 
 #: Shingles that this many counted texts hold are frequent.
-FREQUENT_FROM = 64
+FREQUENT_FROM = 32
 #: As many of the most frequent shingles are put last in the order (512 KB for each task).
 MOST_FREQUENT = 65_536
 #: Sets that can miss more shingles than this are indexed by single shingles only.
@@ -59,8 +59,8 @@ def _sets(batch: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
 def _frequent(docs: DataFrame, k: int) -> np.ndarray:
     """The most frequent shingles. They only steer the order, so counts may be a little low.
 
-    Shingles seen once or twice in a few million are left out of the counts, which keeps them
-    small whatever the input.
+    Shingles seen once in a task, or twice in a few million, are left out of the counts, which
+    keeps them small whatever the input.
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +69,7 @@ def _frequent(docs: DataFrame, k: int) -> np.ndarray:
         def flush() -> pa.RecordBatch:
             values, n = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64),) * 2
             held.clear()
-            often = n >= 3
+            often = n >= (3 if n.sum() > 1_000_000 else 2)
             return pa.record_batch([pa.array(values[often].view(np.int64)), pa.array(n[often].astype(np.int64))], ["h", "n"])
 
         size = 0

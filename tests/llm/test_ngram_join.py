@@ -50,7 +50,7 @@ def made_up_texts(seed: int):
     return list(enumerate(texts, 5))
 
 
-@pytest.mark.parametrize("seed,k,percent,frequent_from", [(1, 3, 90, 3), (2, 5, 80, 3), (3, 3, 60, 64)])
+@pytest.mark.parametrize("seed,k,percent,frequent_from", [(1, 3, 90, 3), (2, 5, 80, 3), (3, 3, 60, 99)])
 def test_finds_what_comparing_all_pairs_finds(spark, monkeypatch, seed, k, percent, frequent_from):
     monkeypatch.setattr(ngram_join, "FREQUENT_FROM", frequent_from)
     rows = made_up_texts(seed)
