@@ -107,9 +107,9 @@ def fit_words(slots: np.ndarray, first: np.ndarray, toxic: np.ndarray, rounds: i
     np.add.at(seen, (toxic[:-1][follows[1:]].astype(int), toxic[1:][follows[1:]].astype(int)), 1)
     sums = [np.full_like(weights, 1e-8), np.full_like(steps, 1e-8)]
     for _ in range(rounds):
-        p, pairs = marginals(weights[slots].sum(1), first, steps)
-        missing = np.repeat(toxic - p, slots.shape[1])
-        slopes = [np.bincount(slots.ravel(), missing, SLOTS) - 0.01 * weights, seen - pairs.sum(0) - 0.01 * steps]
+        p, pairs = marginals(sum(weights[s] for s in slots.T), first, steps)
+        missing = toxic - p
+        slopes = [sum(np.bincount(s, missing, SLOTS) for s in slots.T) - 0.01 * weights, seen - pairs.sum(0) - 0.01 * steps]
         for value, slope, total in zip((weights, steps), slopes, sums):
             total += slope**2
             value += 0.5 * slope / np.sqrt(total)
