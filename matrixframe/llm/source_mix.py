@@ -55,10 +55,10 @@ def _slots(targets: DataFrame, block_words: int) -> DataFrame:
         "source_no", size.alias("size"), blocks.alias("blocks"), F.floor(size / block_words).alias("whole"), wanted.alias("wanted"),
         (F.floor(wanted / size) * blocks + F.ceil(F.pmod(wanted, size) / block_words)).alias("slots"),
     )
-    shards = per.agg(F.ceil(F.sum("slots") / SLOTS_PER_SHARD).alias("shards"))
+    per = per.withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy()) / SLOTS_PER_SHARD))
     # Long runs of slot numbers are dealt out before they are listed.
     runs = (
-        per.crossJoin(F.broadcast(shards)).where("slots > 0")
+        per.where("slots > 0")
         .withColumn("run", F.explode(F.sequence(F.lit(0), ((F.col("slots") - 1) / _SLOTS_PER_TASK_ROW).cast("long"))))
         .repartition("source_no", "run")
     )
@@ -72,7 +72,8 @@ def _slots(targets: DataFrame, block_words: int) -> DataFrame:
     step = F.element_at(usable, F.pmod(at, F.size(usable)) + 1).cast("decimal(12,0)")
     moved = F.pmod(F.col("place").cast("decimal(19,0)") * step + F.pmod(F.xxhash64("turn", "source_no"), "blocks"), F.greatest("whole", F.lit(1)).cast("decimal(19,0)"))
     rest = F.col("wanted") - F.col("turn") * F.col("size") - F.col("place") * block_words
-    return listed.select(
+    # Spark would take the listed slots for as few rows as there are sources, and broadcast them.
+    return listed.hint("merge").select(
         "source_no", F.pmod(F.xxhash64("source_no", "slot"), "shards").alias("shard"), "slot",
         F.when(F.col("place") < F.col("whole"), moved.cast("long")).otherwise(F.col("place")).alias("block"),
         F.least(rest, F.lit(block_words)).alias("taken"),

@@ -47,6 +47,7 @@ class Counter:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min((s for _, s in vocabulary), default=0.0) - UNKNOWN_PENALTY
+        self.letters = {piece for piece in scores if len(piece) == 1}
         self.bytes = all(f"<0x{b:02X}>" in scores for b in range(256))
         self.known: dict[str, int] = {}
 
@@ -55,12 +56,23 @@ class Counter:
         if found is None:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            found = self._count(word)
+            found = self._count_known(word) if self.letters.issuperset(word) else self._count(word)
             if len(word) < 64:
                 self.known[word] = found
         return found
 
+    def _count_known(self, word: str) -> int:
+        """For words whose characters are all pieces. Of the pieces that end at a place, the longest comes first."""
+        best, tokens = [0.0] + [-np.inf] * len(word), [0] * (len(word) + 1)
+        for last, (length, score) in self.automaton.iter(word):
+            start = last + 1 - length
+            score += best[start]
+            if score > best[last + 1]:
+                best[last + 1], tokens[last + 1] = score, tokens[start] + 1
+        return tokens[-1]
+
     def _count(self, word: str) -> int:
+        """For words with characters outside the vocabulary."""
         # best[i]: score of the best cut of the first i characters, its tokens, and whether it ends in an unknown one
         best: list[tuple[float, int, bool]] = [(0.0, 0, False)]
         matches = self.automaton.iter(word) if len(self.automaton) else iter(())
