@@ -17,7 +17,8 @@ from matrixframe.sources.tables import read_table
 RUN_WORDS = 5
 #: The share of all hashes that fingerprints keep.
 SHARE = 0.25
-ROWS_PER_RANGE = 5_000
+#: Rows are dealt into ranges of about this many, but into no more ranges than this.
+ROWS_PER_RANGE, MOST_RANGES = 5_000, 20_000
 
 
 def with_sketch(df: DataFrame, text: Column, into: str) -> DataFrame:
@@ -54,33 +55,40 @@ def containment(a: Column, b: Column) -> Column:
     return F.when(F.size(a) > 0, F.size(F.array_intersect(a, b)) / F.size(a))
 
 
-def with_next(df: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    """Add ``next``: ``columns`` of the row with the next smaller id; the last row gets those of the first.
+def in_ranges(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Deal rows into ranges of ids, for ``with_next``.
 
-    Equal ids follow each other by the hashes of ``columns``; rows without an id come last. Rows are dealt into ranges
-    of ids. The first row of each range is also put behind the range before, so no range needs another.
+    The first row of each range is also put behind the range before, and the very first one behind the last range,
+    so no range needs another. There are so few ranges that their first rows can be broadcast.
     """
     rows = df.select(F.col(id_col).cast("double").alias("id"))
-    parts = max(2, -(-rows.count() // ROWS_PER_RANGE))
+    parts = min(max(2, -(-rows.count() // ROWS_PER_RANGE)), MOST_RANGES)
     cuts = rows.where("id is not null").approxQuantile("id", [k / parts for k in range(1, parts)], 1 / (4 * parts))
     splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="__at", outputCol="__range").transform(
         df.withColumn("__at", F.coalesce(F.col(id_col).cast("double"), F.lit(-float("inf"))))
-    ).withColumn("__hash", F.xxhash64(*columns)).drop("__at")
+    ).withColumn("__hash", F.xxhash64(text_col)).drop("__at")
 
-    heads = ranged.groupBy("__range").agg(F.max(F.struct(F.col(id_col).alias("id"), F.col("__hash").alias("hash"))).alias("head"))
+    first = F.max(F.struct(F.col(id_col).isNotNull().alias("named"), F.col(id_col).alias("id"), F.col("__hash").alias("hash")))
     above = Window.orderBy("__range")
-    heads = heads.select("head.*", F.coalesce(F.lead("__range").over(above), F.first("__range").over(above)).alias("__behind"))
+    whole = above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    heads = ranged.groupBy("__range").agg(first.alias("head")).select(
+        "head.id", "head.hash", F.coalesce(F.lead("__range").over(above), F.first("__range").over(whole)).alias("__behind")
+    )
     again = (
-        ranged.join(heads, F.col(id_col).eqNullSafe(F.col("id")) & (F.col("__hash") == F.col("hash")))
+        ranged.join(F.broadcast(heads), F.col(id_col).eqNullSafe(F.col("id")) & F.col("__hash").eqNullSafe(F.col("hash")))
         .withColumn("__range", F.col("__behind")).select(*ranged.columns, F.lit(1).alias("__copy"))
     )
+    return ranged.withColumn("__copy", F.lit(0)).unionByName(again)
+
+
+def with_next(ranged: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+    """Add ``next``: ``columns`` of the row with the next smaller id; the last row gets those of the first.
+
+    Rows with equal ids follow each other by the hashes of their texts; rows without an id come last.
+    """
     order = Window.partitionBy("__range").orderBy("__copy", F.desc_nulls_last(id_col), F.desc("__hash"))
-    return (
-        ranged.withColumn("__copy", F.lit(0)).unionByName(again)
-        .withColumn("next", F.lead(F.struct(*columns)).over(order))
-        .where("__copy = 0").drop("__copy", "__range", "__hash")
-    )
+    return ranged.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("__copy = 0").drop("__copy", "__range", "__hash")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +97,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The edited text ends in the start of the next document instead of its own last third.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = with_sketch(read_table(spark, folder, "documents").select("doc_id", text.alias("text")), F.col("text"), "sketch")
+    docs = in_ranges(read_table(spark, folder, "documents").select("doc_id", text.alias("text")), "doc_id", "text")
+    docs = with_sketch(docs, F.col("text"), "sketch")
     cut = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - cut), F.substring(F.col("next.text"), F.lit(1), cut))
     found = with_next(docs, "doc_id", ["text", "sketch"]).select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matrixframe.session import stage_table
 from matrixframe.sources.tables import read_table
 
 #: Phrases that count word for word, and their labels.
@@ -75,6 +76,7 @@ def find_licenses(
     starts = hits.withColumn("start", F.col("at") - F.col("place")).groupBy(*key, "template", "label", "exact", "pairs", "start").agg(
         F.collect_set("place").alias("places"), F.min("at").alias("first_word"), (F.max("at") + 1).alias("last_word")
     )
+    starts = stage_table(starts, "license-votes")
     whole = starts.where("exact and size(places) = pairs").withColumn("covered", F.lit(1.0))
     same = ", ".join([*(f"`{k}`" for k in key), "template"])
     merged = (
