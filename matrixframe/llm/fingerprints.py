@@ -18,7 +18,7 @@ RUN_WORDS = 5
 #: The share of all hashes that fingerprints keep.
 SHARE = 0.25
 #: Rows are dealt into ranges of about this many, but into no more ranges than this.
-ROWS_PER_RANGE, MOST_RANGES = 5_000, 20_000
+ROWS_PER_RANGE, MOST_RANGES = 1_000, 20_000
 
 
 def with_sketch(df: DataFrame, text: Column, into: str) -> DataFrame:

@@ -196,16 +196,11 @@ def similar_texts(
         "shingle-sets",
     )
     nodes = folded.where("node is not null").select("node", "n", "sketch")
-    # Linked sets differ little in size: they lie in the same band of sizes or in neighbouring ones.
-    band = F.floor(F.log(F.col("n")) / np.log(100 / percent)) if percent < 100 else F.col("n")
-    signed = folded.where("node is not null").select(
-        F.explode(F.array_distinct("signatures")).alias("s"), "node", "n", band.alias("band")
-    )
+    signed = folded.where("node is not null").select(F.explode(F.array_distinct("signatures")).alias("s"), "node")
     # Signatures that the same sets hold are one signature.
     shared = (
-        signed.groupBy("s").agg(F.count(F.lit(1)).alias("rows"), F.min("node").alias("a"), F.max("node").alias("z"),
-                                F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
-        .where("a < z").groupBy("rows", "a", "x", "y").agg(F.min("s").alias("s"))
+        signed.groupBy("s").agg(F.min("node").alias("a"), F.max("node").alias("z"), F.bit_xor(F.xxhash64("node")).alias("x"))
+        .where("a < z").groupBy("a", "z", "x").agg(F.min("s").alias("s"))
     )
     signed = stage_table(signed.join(shared.select("s", "a"), "s"), "shared-signatures")
 
@@ -217,7 +212,10 @@ def similar_texts(
         "component", F.coalesce("component", "node")
     )
     mixed = placed.groupBy("s").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stage_table(placed.join(mixed.select("s"), "s").drop("a"), "mixed-signatures")
+    # Linked sets differ little in size: they lie in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log(F.col("n")) / np.log(100 / percent)) if percent < 100 else F.col("n")
+    placed = placed.join(mixed.select("s"), "s").drop("a").join(nodes.select("node", "n", band.alias("band")), "node")
+    placed = stage_table(placed, "mixed-signatures")
     left = placed.select("s", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"),
                          F.col("band").alias("of"), F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"))
     right = placed.select("s", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "band")
