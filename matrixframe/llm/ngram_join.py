@@ -38,8 +38,8 @@ FREQUENT_FROM = 32
 MOST_FREQUENT = 65_536
 #: Sets that can miss more shingles than this are indexed by single shingles only.
 PAIRED_MISSES = 24
-#: Bits of the smallest parity sketch.
-SKETCH_BITS = 512
+#: Bits of the smallest parity sketch, to which all others fold.
+SKETCH_BITS = 1024
 
 
 def _sets(batch: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
@@ -125,19 +125,20 @@ def _sketch(s: np.ndarray) -> np.ndarray:
 def _index(docs: DataFrame, k: int, percent: int, frequent: np.ndarray) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, sketches, signatures = [], [], [], []
+            sizes, keys, sketches, briefs, signatures = [], [], [], [], []
             for s in _sets(batch, k):
                 sizes.append(len(s))
                 keys.append(np.array([s.sum(dtype=np.uint64), mix(s ^ np.uint64(len(s))).sum(dtype=np.uint64)]).tobytes())
                 sketches.append(_sketch(s))
+                briefs.append(np.bitwise_xor.reduce(sketches[-1].reshape(-1, SKETCH_BITS // 64)))
                 signatures.append(_signatures(s, frequent, percent).view(np.int64))
             yield pa.record_batch(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 list_column(sketches, pa.int64()), list_column(signatures, pa.int64())],
-                ["id", "n", "set", "sketch", "signatures"],
+                 *(list_column(c, pa.int64()) for c in (sketches, briefs, signatures))],
+                ["id", "n", "set", "sketch", "brief", "signatures"],
             )
 
-    return docs.mapInArrow(rows, "id long, n long, set binary, sketch array<long>, signatures array<long>")
+    return docs.mapInArrow(rows, "id long, n long, set binary, sketch array<long>, brief array<long>, signatures array<long>")
 
 
 def _overlap_needed(percent: int) -> str:
@@ -192,10 +193,10 @@ def similar_texts(
     index = stage_table(_index(docs, shingle_words, percent, _frequent(docs, shingle_words)), "shingle-index")
     folded = stage_table(
         index.where("n > 0").groupBy("set", "n")
-        .agg(F.min("id").alias("node"), F.first("sketch").alias("sketch"), F.first("signatures").alias("signatures")),
+        .agg(F.min("id").alias("node"), *(F.first(c).alias(c) for c in ("sketch", "brief", "signatures"))),
         "shingle-sets",
     )
-    nodes = folded.where("node is not null").select("node", "n", "sketch")
+    nodes = folded.where("node is not null").select("node", "n", "sketch", "brief")
     signed = folded.where("node is not null").select(F.explode(F.array_distinct("signatures")).alias("s"), "node")
     # Signatures that the same sets hold are one signature.
     shared = (
@@ -211,18 +212,22 @@ def similar_texts(
     placed = signed.join(near.withColumnRenamed("vertex", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
-    mixed = placed.groupBy("s").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    # Of two sets, both have been compared already.
+    mixed = placed.groupBy("s").agg(F.count(F.lit(1)).alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.where("rows > 2 and low < high")
     # Linked sets differ little in size: they lie in the same band of sizes or in neighbouring ones.
     band = F.floor(F.log(F.col("n")) / np.log(100 / percent)) if percent < 100 else F.col("n")
-    placed = placed.join(mixed.select("s"), "s").drop("a").join(nodes.select("node", "n", band.alias("band")), "node")
+    placed = placed.join(mixed.select("s"), "s").drop("a").join(nodes.select("node", "n", "brief", band.alias("band")), "node")
     placed = stage_table(placed, "mixed-signatures")
-    left = placed.select("s", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"),
+    left = placed.select("s", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), F.col("brief").alias("da"),
                          F.col("band").alias("of"), F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"))
-    right = placed.select("s", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "band")
+    right = placed.select("s", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), F.col("brief").alias("db"), "band")
+    bits = " + ".join(f"bit_count(da[{i}] ^ db[{i}])" for i in range(SKETCH_BITS // 64))
     across = (
         left.join(right, ["s", "band"])
         .where("ca <> cb and (of < band or a < b)")
         .where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
+        .where(f"{bits} <= na + nb - 2 * {_overlap_needed(percent)}")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti")
     )

@@ -89,7 +89,7 @@ def _pieces(docs: DataFrame, block_words: int, text: Column | None) -> DataFrame
         n = F.least((block + 1) * block_words, F.col("start") + F.col("size")) - low
         fields = [block.alias("block"), (low - block * block_words).alias("at"), n.alias("n")]
         if text is not None:
-            fields.append(F.slice("tokens", (low - F.col("start") + 1).cast("int"), n.cast("int")).alias("piece"))
+            fields.append(F.array_join(F.slice("tokens", (low - F.col("start") + 1).cast("int"), n.cast("int")), "").alias("piece"))
         return F.struct(*fields)
 
     kept = [c for c in docs.columns if c != "text"]
@@ -119,12 +119,13 @@ def mix_sources(
     Every source gives its target of words to the word. Texts without words and null texts are in no block.
     """
     columns = docs.columns
-    rest = F.struct(*(c for c in columns if c not in ("doc_id", "source", "text")), F.lit(0).alias("__none")).alias("rest")
-    sized = docs.select("doc_id", "source", "text", rest, word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("hash"))
+    others = F.struct(*(c for c in columns if c not in ("doc_id", "source", "text")), F.lit(0).alias("__none")).alias("rest")
+    sized = docs.select("doc_id", "source", "text", others, word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("hash"))
     targets, placed = _placed(sized, weights, max_repeats)
     pieces = _pieces(placed, block_words, F.col("text"))
     mixed = pieces.join(_slots(targets, block_words), ["source_no", "block"]).where(F.col("at") < F.col("taken"))
-    text = F.array_join(F.slice("piece", F.lit(1), F.least(F.col("n"), F.col("taken") - F.col("at")).cast("int")), "")
+    rest = (F.col("taken") - F.col("at")).cast("int")
+    text = F.when(rest >= F.col("n"), F.col("piece")).otherwise(F.array_join(F.slice(words_with_gaps(F.col("piece")), F.lit(1), rest), ""))
     mixed = mixed.withColumn("text", text)
     own = {"text": F.col("text"), "doc_id": F.col("doc_id"), "source": F.col("source"), "n_chars": F.length("text").cast("long")}
     return mixed.select("shard", "slot", F.col("at").alias("block_at"), *(own.get(c, F.col("rest")[c]).alias(c) for c in columns))
