@@ -19,18 +19,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def strip_one_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
-
-
-def whitespace_tokens(line: Column) -> Column:
-    """Tokens of a line split on runs of white space, ignoring outer blanks."""
-    body = F.regexp_replace(strip_one_cr(line), r"^\s+|\s+$", "")
-    return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\s+"))
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_integer_token(token: Column) -> Column:
-    """True when the token is an integer that fits a BIGINT."""
-    return token.rlike(INTEGER_PATTERN) & token.try_cast("bigint").isNotNull()
+    """True when the token is an integer, however large."""
+    return token.rlike(INTEGER_PATTERN)
 
 
 def integer_value(token: Column) -> Column:
@@ -42,7 +36,3 @@ def decimal_value(token: Column) -> Column:
     as_double = token.try_cast("double")
     finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
     return F.when(token.rlike(DECIMAL_PATTERN) & finite, as_double)
-
-
-def is_decimal_token(token: Column) -> Column:
-    return F.coalesce(decimal_value(token).isNotNull(), F.lit(False))

@@ -17,7 +17,10 @@ from pyspark.sql.window import Window
 
 from matrixframe.operators.grid import index_range
 from matrixframe.operators.products import DEFAULT_WORK_BUDGET, inner_join_spread
-from matrixframe.session import cut_lineage
+from matrixframe.session import stage_table
+
+# Levels of a path search that go one edge further each; then the length doubles.
+SINGLE_STEPS = 16
 
 
 def adjacency(edges: DataFrame, vertices: DataFrame, keys: list[str]) -> DataFrame:
@@ -162,40 +165,29 @@ def hop_distances(
 
     A breadth-first search from all sources of all graphs at once: each level
     joins the newest frontier with the edges and keeps the targets not seen
-    before. Each level is checkpointed to the shared checkpoint folder, so
-    the plan stays short and a lost executor recomputes at most one level.
+    before. After ``SINGLE_STEPS`` levels only long paths are left, and the
+    known length L doubles instead: a path of up to 2 L edges is one of exactly
+    L edges followed by a known one. Each level is written to the shared
+    folder, so a lost executor recomputes at most one level.
     Stops when no new pair appears, or after ``max_hops`` levels.
     """
-    edges = cut_lineage(adj.where(F.col("i") != F.col("j")).select(*keys, "i", "j"))
-    frontier = cut_lineage(
-        edges.select(*keys, F.col("i").alias("src"), F.col("j").alias("dst"), F.lit(1).alias("hops"))
-    )
-    levels = [frontier]
-    hops = 1
-    while max_hops is None or hops < max_hops:
-        if frontier.isEmpty():
-            break
+    edges = stage_table(adj.where(F.col("i") != F.col("j")).select(*keys, "i", "j").distinct(), "graph-edges")
+    pair = [*keys, "src", "dst"]
+    known = edges.select(*keys, F.col("i").alias("src"), F.col("j").alias("dst"), F.lit(1).alias("hops"))
+    frontier, hops = known, 1
+    while (max_hops is None or hops < max_hops) and not frontier.isEmpty():
+        if hops < SINGLE_STEPS or max_hops is not None:
+            onward, reach = edges.select(*keys, F.col("i").alias("k"), F.col("j").alias("dst"), F.lit(1).alias("more")), hops + 1
+        else:
+            onward, reach = known.select(*keys, F.col("src").alias("k"), "dst", F.col("hops").alias("more")), 2 * hops
         step = inner_join_spread(
-            frontier.select(*keys, "src", F.col("dst").alias("k")),
-            edges.select(*keys, F.col("i").alias("k"), F.col("j").alias("dst")),
-            keys,
-            ["src"],
-            ["dst"],
-            work_budget,
-        )
-        candidates = step.where(F.col("src") != F.col("dst")).select(*keys, "src", "dst").distinct()
-        seen = levels[0].select(*keys, "src", "dst")
-        for level in levels[1:]:
-            seen = seen.unionByName(level.select(*keys, "src", "dst"))
-        hops += 1
-        frontier = cut_lineage(
-            candidates.join(seen, [*keys, "src", "dst"], "left_anti").withColumn("hops", F.lit(hops))
+            frontier.select(*keys, "src", F.col("dst").alias("k")), onward, keys, ["src"], ["dst", "more"], work_budget
         )
-        levels.append(frontier)
-    result = levels[0]
-    for level in levels[1:]:
-        result = result.unionByName(level)
-    return result.select(*keys, F.col("src").alias("i"), F.col("dst").alias("j"), F.col("hops").cast("int"))
+        found = step.where(F.col("src") != F.col("dst")).groupBy(*pair).agg((F.min("more") + hops).cast("int").alias("hops"))
+        found = stage_table(found.join(known.select(*pair), pair, "left_anti"), "graph-level")
+        known, hops = known.unionByName(found), reach
+        frontier = found.where(F.col("hops") == hops)
+    return known.select(*keys, F.col("src").alias("i"), F.col("dst").alias("j"), F.col("hops").cast("int"))
 
 
 def diameter(

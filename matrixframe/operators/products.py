@@ -23,8 +23,6 @@ from matrixframe.operators.cells import drop_zeros, transpose
 
 # Partial products one task may form for a single inner index before it is split.
 DEFAULT_WORK_BUDGET = 4_000_000
-# Largest split of one side of a hot inner index.
-MAX_SALT = 64
 
 
 def inner_join_spread(
@@ -51,8 +49,8 @@ def inner_join_spread(
         .select(
             *keys,
             "k",
-            F.least(F.ceil(F.col("__na") / side), F.lit(MAX_SALT)).cast("int").alias("__sa"),
-            F.least(F.ceil(F.col("__nb") / side), F.lit(MAX_SALT)).cast("int").alias("__sb"),
+            F.ceil(F.col("__na") / side).cast("int").alias("__sa"),
+            F.ceil(F.col("__nb") / side).cast("int").alias("__sb"),
         )
     )
     a_salted = (

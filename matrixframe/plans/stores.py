@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrixframe.operators import stats
-from matrixframe.session import job_folder
+from matrixframe.session import job_folder, list_names, stage_table
 from matrixframe.sources import documents as docs
 from matrixframe.sources.generate import random_sparse_cells
 from matrixframe.sources.tables import read_table, store_catalog
@@ -55,8 +55,8 @@ def random_matrix_to_store(spark: SparkSession, folder: str, out: str | None = N
     """Draw every spec's matrix and replace its named store with the cell documents.
 
     Each store is one folder ``target_name=<name>`` under the output, written
-    in ``shards`` parts (``shard=<k>``) by a hash of the document id; only the
-    stores being replaced are overwritten.
+    in exactly ``shards`` parts (``shard=<k>``, some of them maybe empty) by a hash of the
+    document id. A store is replaced as a whole; stores that no spec names stay.
     """
     out = out or job_folder(spark, "random_matrix_to_store", folder)
     specs = random_specs(spark, folder)
@@ -64,17 +64,16 @@ def random_matrix_to_store(spark: SparkSession, folder: str, out: str | None = N
     documents = docs.to_documents(cells).select(
         "spec_id", "doc_id", F.col("doc.row").alias("row"), F.col("doc.col").alias("col"), F.col("doc.val").alias("val")
     )
-    placed = documents.join(specs.select("spec_id", "target_name", "shards"), "spec_id").withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id"), F.col("shards")).cast("int")
-    )
-    (
-        placed.drop("shards")
-        .repartition("target_name", "shard")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("target_name", "shard")
-        .parquet(f"{out}/stores")
-    )
+    documents = stage_table(documents, "random-documents")
+    for spec in specs.select("spec_id", "target_name", "shards").collect():
+        store = f"{out}/stores/target_name={spec.target_name}"
+        own = documents.where(F.col("spec_id") == spec.spec_id)
+        shard = F.pmod(F.xxhash64("doc_id"), F.lit(spec.shards)).cast("int")
+        own.withColumn("shard", shard).repartition("shard").write.mode("overwrite").partitionBy("shard").parquet(store)
+        written = set(list_names(spark, store))
+        for k in range(spec.shards):
+            if f"shard={k}" not in written:
+                own.limit(0).write.parquet(f"{store}/shard={k}")
     return documents
 
 

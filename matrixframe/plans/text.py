@@ -128,12 +128,13 @@ def matrix_shape(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     from_text = parsed.where(F.col("reason").isNull()).select(
-        "dataset_id", (F.col("a") - F.col("index_base")).alias("i"), (F.col("b") - F.col("index_base")).alias("j")
+        "dataset_id", F.try_subtract("a", "index_base").alias("i"), F.try_subtract("b", "index_base").alias("j")
     )
     entries = typed.unionByName(from_text).where((F.col("i") >= 0) & (F.col("j") >= 0))
     largest = entries.groupBy("dataset_id").agg(F.max("i").alias("max_i"), F.max("j").alias("max_j"))
-    implied_rows = F.coalesce(F.col("max_i") + 1, F.lit(0)).cast("bigint")
-    implied_cols = F.coalesce(F.col("max_j") + 1, F.lit(0)).cast("bigint")
+    implied_rows = F.coalesce(F.try_add("max_i", F.lit(1)), F.lit(0)).cast("bigint")
+    implied_cols = F.coalesce(F.try_add("max_j", F.lit(1)), F.lit(0)).cast("bigint")
+    declared = F.col("n_rows").isNotNull() & F.col("n_cols").isNotNull()
     return matrices.join(largest, "dataset_id", "left").select(
         "dataset_id",
         F.col("max_i").cast("bigint").alias("max_i"),
@@ -142,7 +143,7 @@ def matrix_shape(spark: SparkSession, folder: str) -> DataFrame:
         implied_cols.alias("implied_cols"),
         F.col("n_rows").cast("bigint").alias("declared_rows"),
         F.col("n_cols").cast("bigint").alias("declared_cols"),
-        ((implied_rows <= F.col("n_rows")) & (implied_cols <= F.col("n_cols"))).alias("fits"),
+        F.when(declared, (implied_rows <= F.col("n_rows")) & (implied_cols <= F.col("n_cols"))).alias("fits"),
     )
 
 
@@ -268,7 +269,8 @@ big AS (SELECT dataset_id, max(i) AS max_i, max(j) AS max_j FROM entries WHERE i
 SELECT m.dataset_id, CAST(max_i AS BIGINT) AS max_i, CAST(max_j AS BIGINT) AS max_j,
        CAST(coalesce(max_i + 1, 0) AS BIGINT) AS implied_rows, CAST(coalesce(max_j + 1, 0) AS BIGINT) AS implied_cols,
        m.n_rows AS declared_rows, m.n_cols AS declared_cols,
-       coalesce(max_i + 1, 0) <= m.n_rows AND coalesce(max_j + 1, 0) <= m.n_cols AS fits
+       CASE WHEN m.n_rows IS NOT NULL AND m.n_cols IS NOT NULL
+            THEN coalesce(max_i + 1, 0) <= m.n_rows AND coalesce(max_j + 1, 0) <= m.n_cols END AS fits
 FROM m LEFT JOIN big USING (dataset_id)"""
 
 TILE_SCAN_REPORT_SQL = f"""WITH {_lines_cte(_MATRIX_FILES)},

@@ -52,13 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
-    """A stable folder for a job's outputs under the shared work folder.
+    """A stable folder for a job's outputs under the folder named by ``spark.checkpoint.dir``.
 
-    The same job over the same inputs maps to the same folder, so a rerun
-    resumes or finds the finished result instead of starting over.
+    The same job over the same inputs maps to the same folder, also in another
+    session, so a rerun resumes or finds the finished result instead of
+    starting over. A local session that names no folder has one of its own.
     """
     digest = hashlib.sha1("\x00".join(identity).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/matrixframe/{LAYOUT_VERSION}/{job}/{digest}"
+    # Spark's own checkpoints lie in a new subfolder for each session.
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/matrixframe/{LAYOUT_VERSION}/{job}/{digest}"
 
 
 def scratch_folder(spark: SparkSession, job: str) -> str:
@@ -104,6 +107,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files in a folder of tables; it differs once a table has changed."""
+    fs, p = _fs_path(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toUri().getPath()} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (replacing one that exists)."""
     fs, p = _fs_path(spark, path)

@@ -107,11 +107,11 @@ def shaped_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     ``cols`` (the shape used) and the final ``reason``.
     """
     parsed = parse_coordinate_lines(lines.join(files.select("dataset_id", "n_rows", "n_cols", "index_base"), "dataset_id"))
-    parsed = parsed.withColumn("i", F.col("a") - F.col("index_base")).withColumn("j", F.col("b") - F.col("index_base"))
+    parsed = parsed.withColumn("i", F.try_subtract("a", "index_base")).withColumn("j", F.try_subtract("b", "index_base"))
     implied = (
-        parsed.where(F.col("reason").isNull())
+        parsed.where(F.col("reason").isNull() & (F.col("n_rows").isNull() | F.col("n_cols").isNull()))
         .groupBy("dataset_id")
-        .agg((F.max("i") + 1).alias("__rows"), (F.max("j") + 1).alias("__cols"))
+        .agg(F.try_add(F.max("i"), F.lit(1)).alias("__rows"), F.try_add(F.max("j"), F.lit(1)).alias("__cols"))
     )
     with_shape = (
         parsed.join(implied, "dataset_id", "left")
@@ -121,7 +121,7 @@ def shaped_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     inside = (F.col("i") >= 0) & (F.col("i") < F.col("rows")) & (F.col("j") >= 0) & (F.col("j") < F.col("cols"))
     return with_shape.withColumn(
-        "reason", F.when(F.col("reason").isNull() & ~inside, F.lit(OUT_OF_SHAPE)).otherwise(F.col("reason"))
+        "reason", F.when(F.col("reason").isNull() & ~F.coalesce(inside, F.lit(False)), F.lit(OUT_OF_SHAPE)).otherwise(F.col("reason"))
     )
 
 

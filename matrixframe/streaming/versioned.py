@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matrixframe.session import list_names, path_exists, remove_own, touch
+from matrixframe.session import list_names, remove_own, touch
 
 
 class VersionedTable:
@@ -43,9 +43,6 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.path(version))
 
-    def is_committed(self, version: int) -> bool:
-        return path_exists(self.spark, f"{self.root}/_commits/v={version}")
-
     def merge(self, changes: DataFrame, version: int) -> DataFrame:
         """Merge ``changes`` into the latest version before ``version`` and commit ``version``."""
         base_version = self.latest(before=version)
