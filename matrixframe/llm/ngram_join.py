@@ -150,11 +150,11 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, k: int, perce
     fold = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (x, y) -> x ^ y)"
     one, other = (f"if(size({x}) > size({y}), {fold.format(x)}, {x})" for x, y in (("sa", "sb"), ("sb", "sa")))
     bits = f"aggregate(zip_with({one}, {other}, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
-    a = nodes.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("sketch").alias("sa"))
-    b = nodes.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("sketch").alias("sb"))
+    of = lambda end, column, name: nodes.select(F.col("node").alias(end), F.col(column).alias(name))
+    # Most candidates differ too much in size, which shows before any sketch is moved.
+    alike = pairs.join(of("a", "n", "na"), "a").join(of("b", "n", "nb"), "b").where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
     close = stage_table(
-        pairs.join(a, "a").join(b, "b")
-        .where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
+        alike.join(of("a", "sketch", "sa"), "a").join(of("b", "sketch", "sb"), "b")
         .where(f"{bits} <= na + nb - 2 * {_overlap_needed(percent)}")
         .select("a", "b"),
         "similar-sets",
