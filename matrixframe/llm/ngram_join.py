@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrixframe.llm.batches import list_column, mix, text_chunks, window_hashes
@@ -40,6 +40,8 @@ MOST_FREQUENT = 65_536
 PAIRED_MISSES = 24
 #: Bits of the smallest parity sketch, to which all others fold.
 SKETCH_BITS = 1024
+#: A sketch of half the bits.
+FOLD = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (x, y) -> x ^ y)"
 
 
 def _sets(batch: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
@@ -141,14 +143,22 @@ def _index(docs: DataFrame, k: int, percent: int, frequent: np.ndarray) -> DataF
     return docs.mapInArrow(rows, "id long, n long, set binary, sketch array<long>, brief array<long>, signatures array<long>")
 
 
+def _fitted(sets: DataFrame, largest: Column, into: str) -> DataFrame:
+    """Replace ``brief`` by ``into``: as many bits as the largest set compared has members, 128 to all of them."""
+    half, quarter, eighth = (SKETCH_BITS >> k for k in (1, 2, 3))
+    sets = sets.withColumn("half", F.when(largest <= half, F.expr(FOLD.format("brief"))))
+    sets = sets.withColumn("quarter", F.when(largest <= quarter, F.expr(FOLD.format("half"))))
+    sets = sets.withColumn("eighth", F.when(largest <= eighth, F.expr(FOLD.format("quarter"))))
+    return sets.withColumn(into, F.coalesce("eighth", "quarter", "half", "brief")).drop("eighth", "quarter", "half", "brief")
+
+
 def _overlap_needed(percent: int) -> str:
     return f"ceil({percent} * (na + nb) / {100 + percent}.0BD)"
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """Of the candidate pairs ``(a, b)``, those whose sets are similar enough."""
-    fold = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (x, y) -> x ^ y)"
-    one, other = (f"if(size({x}) > size({y}), {fold.format(x)}, {x})" for x, y in (("sa", "sb"), ("sb", "sa")))
+    one, other = (f"if(size({x}) > size({y}), {FOLD.format(x)}, {x})" for x, y in (("sa", "sb"), ("sb", "sa")))
     bits = f"aggregate(zip_with({one}, {other}, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
     of = lambda end, column, name: nodes.select(F.col("node").alias(end), F.col(column).alias(name))
     # Most candidates differ too much in size, which shows before any sketch is moved.
@@ -200,8 +210,8 @@ def similar_texts(
     signed = folded.where("node is not null").select(F.explode(F.array_distinct("signatures")).alias("s"), "node")
     # Signatures that the same sets hold are one signature.
     shared = (
-        signed.groupBy("s").agg(F.min("node").alias("a"), F.max("node").alias("z"), F.bit_xor(F.xxhash64("node")).alias("x"))
-        .where("a < z").groupBy("a", "z", "x").agg(F.min("s").alias("s"))
+        signed.groupBy("s").agg(F.min("node").alias("a"), F.bit_xor(F.xxhash64("node")).alias("x"))
+        .where(F.col("x") != F.xxhash64("a")).groupBy("a", "x").agg(F.min("s").alias("s"))
     )
     signed = stage_table(signed.join(shared.select("s", "a"), "s"), "shared-signatures")
 
@@ -219,10 +229,12 @@ def similar_texts(
     band = F.floor(F.log(F.col("n")) / np.log(100 / percent)) if percent < 100 else F.col("n")
     placed = placed.join(mixed.select("s"), "s").drop("a").join(nodes.select("node", "n", "brief", band.alias("band")), "node")
     placed = stage_table(placed, "mixed-signatures")
-    left = placed.select("s", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), F.col("brief").alias("da"),
+    left = placed.select("s", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), "brief",
                          F.col("band").alias("of"), F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"))
-    right = placed.select("s", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), F.col("brief").alias("db"), "band")
-    bits = " + ".join(f"bit_count(da[{i}] ^ db[{i}])" for i in range(SKETCH_BITS // 64))
+    right = placed.select("s", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "brief", "band")
+    largest = F.pow(F.lit(100 / percent), F.col("band") + 1) if percent < 100 else F.col("band")
+    left, right = _fitted(left, largest, "da"), _fitted(right, largest, "db")
+    bits = " + ".join(f"coalesce(bit_count(get(da, {i}) ^ get(db, {i})), 0)" for i in range(SKETCH_BITS // 64))
     across = (
         left.join(right, ["s", "band"])
         .where("ca <> cb and (of < band or a < b)")
