@@ -6,7 +6,7 @@ shapes are a DataFrame ``(keys..., n_rows, n_cols)``. All operators are lazy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matrixframe.operators.grid import cell_grid, index_range
@@ -16,6 +16,10 @@ UNKNOWN_DATASET = "unknown_dataset"
 NULL_VALUE = "null_value"
 OUT_OF_SHAPE = "out_of_shape"
 
+# Cells are numbered in runs of so many columns, and runs in strips of so many rows.
+RUN_COLUMNS = 1 << 16
+STRIP_ROWS = 1 << 12
+
 
 def classify_writes(writes: DataFrame, matrices: DataFrame) -> DataFrame:
     """Attach 0-based indices and the reason a write cannot be applied.
@@ -130,33 +134,32 @@ def transpose(m: DataFrame) -> DataFrame:
 
 
 def sorted_triples(m: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct ``(i, j, v)`` per key, numbered in ascending order as ``pos``.
-
-    The position is a global rank within each key. It is computed without a
-    window over a whole key: ranks within ``(keys, i)`` plus the running count
-    of cells in earlier rows, so the largest sort a task performs is one row.
-    """
+    """Distinct ``(i, j, v)`` per key, numbered in ascending order as ``pos``."""
     triples = m.select(*keys, "i", "j", (F.col("v") + F.lit(0.0)).alias("v")).distinct()
-    from pyspark.sql.window import Window
+    return number_cells(triples, keys, "pos").select(*keys, "pos", "i", "j", "v")
 
-    within_row = triples.withColumn(
-        "__r", F.row_number().over(Window.partitionBy(*keys, "i").orderBy("j", "v")) - 1
-    )
-    per_row = triples.groupBy(*keys, "i").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = running_offsets(per_row, keys, "i", "__n")
-    return (
-        within_row.join(offsets, [*keys, "i"])
-        .select(*keys, (F.col("__offset") + F.col("__r")).cast("bigint").alias("pos"), "i", "j", "v")
-    )
 
+def number_cells(m: DataFrame, keys: list[str], into: str) -> DataFrame:
+    """Add ``into``: each cell's place from 0 in the order of ``i``, ``j``, ``v`` within its key.
 
-def running_offsets(counts: DataFrame, keys: list[str], order: str, count: str) -> DataFrame:
-    """Exclusive running sum of ``count`` in ``order`` within each key, as ``__offset``.
-
-    ``counts`` has one row per ``(keys, order)`` -- far fewer rows than the
-    data. The running sum is a window per key over those summary rows.
+    No task sorts a whole matrix or a whole wide row. Cells are numbered within runs of
+    ``RUN_COLUMNS`` columns of a row, runs are added up within strips of ``STRIP_ROWS`` rows, and strips within the key.
     """
-    from pyspark.sql.window import Window
+    cells = m.withColumn("__run", F.floor(F.col("j") / RUN_COLUMNS)).withColumn("__strip", F.floor(F.col("i") / STRIP_ROWS))
+    run, strip = [*keys, "__strip", "i", "__run"], [*keys, "__strip"]
+    runs = cells.groupBy(*run).agg(F.count(F.lit(1)).alias("__n"))
+    strips = runs.groupBy(*strip).agg(F.sum("__n").alias("__n"))
+
+    def earlier(group: list[str], *order: str) -> Column:
+        rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("__n").over(rows), F.lit(0))
 
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(*keys, order, F.coalesce(F.sum(count).over(w), F.lit(0)).alias("__offset"))
+    starts = runs.select(*run, earlier(strip, "i", "__run").alias("__in_strip")).join(
+        strips.select(*strip, earlier(keys, "__strip").alias("__before")), strip
+    )
+    place = F.row_number().over(Window.partitionBy(*run).orderBy("j", "v")) - 1
+    return (
+        cells.withColumn("__place", place).join(starts, run)
+        .withColumn(into, (F.col("__before") + F.col("__in_strip") + F.col("__place")).cast("bigint"))
+        .select(*m.columns, into)
+    )

@@ -156,3 +156,13 @@ def test_adjacency_ignores_weight_and_repeats(spark):
     vertices = spark.createDataFrame([(1, 3)], "m int, n bigint")
     adj = graph_ops.adjacency(e, vertices, K)
     assert rows_of(adj, "m", "i", "j") == [(1, 0, 1), (1, 1, 1)]
+
+
+def test_cells_are_numbered_across_strips_and_runs(spark, monkeypatch):
+    monkeypatch.setattr(cell_ops, "STRIP_ROWS", 3)
+    monkeypatch.setattr(cell_ops, "RUN_COLUMNS", 4)
+    rows = [(k, i, j, v) for k in ("a", "b") for i in range(0, 11, 2) for j in range(i % 3, 13, 3) for v in (1.0, -2.0)]
+    df = spark.createDataFrame(rows + rows[:5], "k string, i long, j long, v double")
+    found = {tuple(r) for r in cell_ops.sorted_triples(df, ["k"]).collect()}
+    expected = {(k, n, *r[1:]) for k in ("a", "b") for n, r in enumerate(sorted(r for r in rows if r[0] == k))}
+    assert found == expected
