@@ -49,12 +49,12 @@ def test_sparse_and_dense_products_match_numpy(spark, cases):
     for key, a, ma, b, mb in cases:
         a_rows += to_cells(spark, key, a, ma)
         b_rows += to_cells(spark, key, b, mb)
-        dims.append((key, a.shape[0], a.shape[1], b.shape[1], 2 + key))
+        dims.append((key, a.shape[0], a.shape[1], b.shape[1]))
     a_df, b_df = frame(spark, a_rows), frame(spark, b_rows)
     sparse = as_dict(products.matmul(a_df, b_df, K))
     salted = as_dict(products.matmul(a_df, b_df, K, work_budget=1))
-    dims_df = spark.createDataFrame(dims, "m int, n_rows bigint, n_inner bigint, n_cols bigint, block bigint")
-    dense_c = as_dict(dense.matmul_dense(a_df, b_df, dims_df, K))
+    dims_df = spark.createDataFrame(dims, "m int, n_rows bigint, n_inner bigint, n_cols bigint")
+    dense_c = as_dict(dense.matmul_dense(a_df, b_df, dims_df, K, tile=6))
     expected_sparse, expected_dense = {}, {}
     for key, a, _, b, _ in cases:
         c = a @ b

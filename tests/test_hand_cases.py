@@ -41,7 +41,7 @@ def test_hot_inner_index_split_gives_same_product(spark):
 
 
 def test_dense_product_keeps_zero_cell(spark):
-    dims = spark.createDataFrame([(1, 2, 3, 2, 2)], "m int, n_rows bigint, n_inner bigint, n_cols bigint, block bigint")
+    dims = spark.createDataFrame([(1, 2, 3, 2)], "m int, n_rows bigint, n_inner bigint, n_cols bigint")
     c = dense.matmul_dense(cells(spark, A), cells(spark, B), dims, K)
     assert rows_of(c, "i", "j", "v") == [(0, 0, 0.0), (0, 1, 1.0), (1, 0, -3.0), (1, 1, 20.0)]
 
