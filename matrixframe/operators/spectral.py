@@ -1,162 +1,82 @@
-"""Largest singular value of keyed matrices.
+"""Largest singular value of keyed matrices, by a Lanczos iteration.
 
-``sigma(A)`` is the square root of the largest eigenvalue of the Gram
-matrix on A's smaller side. Matrices whose smaller side is at most
-``LOCAL_SIDE``, and whose Gram product forms at most ``LOCAL_GRAM_WORK``
-partial products, have a Gram matrix of at most ``LOCAL_SIDE ** 2`` cells;
-Spark forms it with the sparse product and NumPy solves it exactly, one
-bounded group per matrix.
+``sigma(A)`` is the square root of the largest eigenvalue of ``G = A-transpose . A``,
+which is never formed: each step multiplies a vector by A and then by its transpose, both as joins and
+sums. All matrices take their steps together, and one that has settled leaves the joins.
 
-Larger matrices run a Lanczos iteration on ``G = A-transpose . A`` without
-ever forming G: each step is two sparse matrix-vector products (joins and
-sums on the cluster), the step's vector is checkpointed, and only two
-scalars per matrix and step come back to the driver to build the small
-tridiagonal matrix whose top eigenvalue converges to that of G. The
-iteration stops when every top estimate has settled or the Krylov space is
-exhausted.
+A step leaves two numbers for each matrix. They extend a small tridiagonal matrix whose
+largest eigenvalue approaches that of G from below. Its eigenvector also tells how far off that value can be, and a matrix has
+settled once this is below the tolerance, however many steps that takes.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from matrixframe.operators.cells import drop_zeros
-from matrixframe.operators.products import gram
-from matrixframe.session import cut_lineage
-
-LOCAL_SIDE = 2048
-# Partial products the sparse Gram product may form for one matrix on the exact path.
-LOCAL_GRAM_WORK = 20_000_000
-MAX_STEPS = 20
-# Relative change of the top estimate below which it counts as settled.
-SETTLED = 1e-8
+from matrixframe.session import stage_table
 
+# Greatest relative error of the eigenvalue by the estimate, which can be far too low while the next eigenvalue is still unclear.
+TOLERANCE = 1e-10
 
-def _top_eigen(key_names: list[str]):
-    def solve(pdf):
-        import numpy as np
-        import pandas as pd
 
-        labels = np.unique(np.concatenate([pdf["p"].to_numpy(), pdf["q"].to_numpy()]))
-        pos = {v: k for k, v in enumerate(labels)}
-        g = np.zeros((len(labels), len(labels)))
-        g[[pos[p] for p in pdf["p"]], [pos[q] for q in pdf["q"]]] = pdf["v"].to_numpy(dtype=np.float64)
-        top = float(np.linalg.eigvalsh((g + g.T) / 2)[-1]) if len(labels) else 0.0
-        row = {k: [pdf[k].iloc[0]] for k in key_names}
-        row["sigma"] = [math.sqrt(max(top, 0.0))]
-        return pd.DataFrame(row)
+def top_eigenvalue(alphas: np.ndarray, betas: np.ndarray) -> tuple[float, float]:
+    """The largest eigenvalue of a tridiagonal matrix, and how far one of G can be from it.
 
-    return solve
+    ``alphas`` is the diagonal and ``betas`` lies beside it; the last of ``betas`` is the length of what the steps have not
+    covered yet. The error is at most the residual, and about its square over the gap to the next eigenvalue.
+    """
+    values, vectors = np.linalg.eigh(np.diag(alphas) + np.diag(betas[:-1], 1) + np.diag(betas[:-1], -1))
+    residual = float(betas[-1] * abs(vectors[-1, -1]))
+    gap = float(values[-1] - values[-2]) if len(values) > 1 else 0.0
+    return float(values[-1]), min(residual, residual**2 / (gap - residual)) if gap > residual else residual
 
 
-def _tridiagonal_top(alphas: list[float], betas: list[float]) -> float:
-    import numpy as np
+@F.pandas_udf(StructType().add("top", "double").add("error", "double"))
+def _top(alphas: pd.Series, betas: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([top_eigenvalue(a, b) for a, b in zip(alphas, betas)], columns=["top", "error"])
 
-    n = len(alphas)
-    t = np.diag(np.array(alphas, dtype=float))
-    for k in range(n - 1):
-        t[k, k + 1] = t[k + 1, k] = betas[k]
-    return float(np.linalg.eigvalsh(t)[-1]) if n else 0.0
 
-
-def _lanczos(a: DataFrame, keys: list[str], max_steps: int) -> dict[tuple, float]:
-    """Top eigenvalue of ``A^T A`` per key, by Lanczos steps run as Spark joins."""
-    # Two copies of A, partitioned by column and by row, so each step's
-    # products shuffle only the vector, never the matrix.
-    a = a.select(*keys, "i", "j", "v")
-    a_by_j = cut_lineage(a.repartition(*keys, "j"))
-    a_by_i = cut_lineage(a.repartition(*keys, "i"))
-    support = a_by_j.select(*keys, "j").distinct()
-    start = support.withColumn("x", F.lit(0.5) + F.pmod(F.xxhash64(*keys, "j"), F.lit(1000003)) / F.lit(1000003.0))
-    norm0 = start.groupBy(*keys).agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("__n"))
-    q = start.join(norm0, keys).select(*keys, "j", (F.col("x") / F.col("__n")).alias("x"))
-    q_prev = None
-    beta_prev = None
-    alphas: dict[tuple, list[float]] = {}
-    betas: dict[tuple, list[float]] = {}
-    tops: dict[tuple, list[float]] = {}
-    done: dict[tuple, float] = {}
-    for _ in range(max_steps):
-        y = a_by_j.join(q, [*keys, "j"]).groupBy(*keys, "i").agg(F.sum(F.col("v") * F.col("x")).alias("y"))
-        w = a_by_i.join(y, [*keys, "i"]).groupBy(*keys, "j").agg(F.sum(F.col("v") * F.col("y")).alias("w"))
-        t = q.join(w, [*keys, "j"], "left").fillna(0.0, subset=["w"])
-        alpha = t.groupBy(*keys).agg(F.sum(F.col("x") * F.col("w")).alias("alpha"))
-        t = t.join(alpha, keys)
-        r = F.col("w") - F.col("alpha") * F.col("x")
-        if q_prev is not None:
-            t = t.join(q_prev, [*keys, "j"], "left").join(beta_prev, keys, "left")
-            r = r - F.coalesce(F.col("beta_prev"), F.lit(0.0)) * F.coalesce(F.col("x_prev"), F.lit(0.0))
-        t = cut_lineage(t.select(*keys, "j", "x", r.alias("r"), "alpha"))
-        scalars = t.groupBy(*keys).agg(F.first("alpha").alias("alpha"), F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("beta"))
-        # One row per matrix still iterating: two scalars each.
-        step = [(tuple(row[k] for k in keys), row["alpha"], row["beta"]) for row in scalars.collect()]
-        continuing = []
-        for key, alpha_k, beta_k in step:
-            alphas.setdefault(key, []).append(alpha_k)
-            top = _tridiagonal_top(alphas[key], betas.get(key, []))
-            history = tops.setdefault(key, [])
-            history.append(top)
-            settled = len(history) >= 3 and all(
-                abs(history[-1] - h) <= SETTLED * max(abs(history[-1]), 1e-300) for h in history[-3:-1]
-            )
-            exhausted = beta_k <= 1e-10 * max(abs(alpha_k), max(betas.get(key, [0.0]) or [0.0]), 1e-300)
-            if settled or exhausted:
-                done[key] = top
-            else:
-                betas.setdefault(key, []).append(beta_k)
-                continuing.append(key)
-        if not continuing:
-            break
-        # One row per matrix still iterating (counted above), so it is broadcast.
-        still = F.struct(*[F.col(k) for k in keys]).isin([F.struct(*[F.lit(v) for v in key]) for key in continuing])
-        live = F.broadcast(scalars.where((F.col("beta") > 0) & still).select(*keys, F.col("beta")))
-        q_prev = t.select(*keys, "j", F.col("x").alias("x_prev"))
-        beta_prev = live.select(*keys, F.col("beta").alias("beta_prev"))
-        q = t.join(live, keys).select(*keys, "j", (F.col("r") / F.col("beta")).alias("x"))
-    for key, history in tops.items():
-        done.setdefault(key, history[-1])
-    return done
-
-
-def largest_singular_value(
-    m: DataFrame, shapes: DataFrame, keys: list[str], local_side: int = LOCAL_SIDE, max_steps: int = MAX_STEPS
-) -> DataFrame:
+def largest_singular_value(m: DataFrame, shapes: DataFrame, keys: list[str], tolerance: float = TOLERANCE) -> DataFrame:
     """``(keys, sigma)`` for every key of ``shapes``; 0 when a matrix has no non-zero cell."""
-    side = shapes.select(
-        *keys,
-        F.least(F.col("n_rows"), F.col("n_cols")).alias("__side"),
-        (F.col("n_cols") <= F.col("n_rows")).alias("__by_cols"),
-    )
-    oriented = drop_zeros(m.select(*keys, "i", "j", "v")).join(side, keys).select(
-        *keys,
-        F.when(F.col("__by_cols"), F.col("i")).otherwise(F.col("j")).alias("i"),
-        F.when(F.col("__by_cols"), F.col("j")).otherwise(F.col("i")).alias("j"),
-        "v",
-        "__side",
-    )
-    # Cost of the sparse Gram product: sum over rows of (cells in the row)^2.
-    gram_work = (
-        oriented.groupBy(*keys, "i").agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy(*keys).agg(F.sum(F.col("__n") * F.col("__n")).alias("__work"))
-    )
-    oriented = oriented.join(gram_work, keys).withColumn(
-        "__local", (F.col("__side") <= local_side) & (F.col("__work") <= LOCAL_GRAM_WORK)
-    ).drop("__side", "__work")
-    small = oriented.where(F.col("__local")).drop("__local")
-    key_fields = [f for f in shapes.schema.fields if f.name in keys]
-    schema = StructType(key_fields + [StructField("sigma", DoubleType())])
-    exact = gram(small, keys).groupBy(*keys).applyInPandas(_top_eigen(list(keys)), schema)
-    large = oriented.where(~F.col("__local")).drop("__local")
-    tops = _lanczos(large, keys, max_steps) if not large.isEmpty() else {}
-    spark = m.sparkSession
-    iterated = spark.createDataFrame(
-        [(*key, math.sqrt(max(top, 0.0))) for key, top in tops.items()], schema
-    )
-    found = exact.unionByName(iterated)
-    return shapes.select(*keys).join(found, keys, "left").select(
-        *keys, F.coalesce(F.col("sigma"), F.lit(0.0)).alias("sigma")
-    )
+    cells = stage_table(drop_zeros(m.select(*keys, "i", "j", "v")), "matrix-cells")
+    # The pseudorandom start is not orthogonal to the vector sought.
+    start = cells.select(*keys, "j").distinct().withColumn("x", 0.5 + F.pmod(F.xxhash64("j"), F.lit(1_000_003)) / 1_000_003)
+    lengths = start.groupBy(*keys).agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"))
+    vectors = start.join(lengths, keys).select(*keys, "j", (F.col("x") / F.col("length")).alias("x"), F.lit(0.0).alias("before"))
+    none = F.array().cast("array<double>")
+    open_ = lengths.select(*keys, none.alias("alphas"), none.alias("betas"))
+    settled = []
+    while True:
+        rows = cells.join(vectors, [*keys, "j"]).groupBy(*keys, "i").agg(F.sum(F.col("v") * F.col("x")).alias("y"))
+        image = cells.join(rows, [*keys, "i"]).groupBy(*keys, "j").agg(F.sum(F.col("v") * F.col("y")).alias("w"))
+        step = stage_table(vectors.join(image, [*keys, "j"]), "lanczos-vectors")
+        sums = step.groupBy(*keys).agg(
+            F.sum(F.col("x") * F.col("w")).alias("alpha"), F.sum(F.col("w") * F.col("w")).alias("square")
+        )
+        beta_before = F.coalesce(F.try_element_at("betas", F.lit(-1)), F.lit(0.0))
+        # The vectors of the last two steps are orthogonal and of length 1.
+        beta = F.sqrt(F.greatest(F.col("square") - F.col("alpha") ** 2 - beta_before**2, F.lit(0.0)))
+        extended = open_.join(sums, keys).select(
+            *keys, F.array_append("alphas", F.col("alpha")).alias("alphas"), F.array_append("betas", beta).alias("betas")
+        )
+        figures = stage_table(extended.withColumn("found", _top("alphas", "betas")), "lanczos-figures")
+        done = F.col("found.error") <= tolerance * F.col("found.top")
+        settled.append(figures.where(done).select(*keys, F.sqrt("found.top").alias("sigma")))
+        open_ = figures.where(~done).drop("found")
+        if open_.isEmpty():
+            break
+        scalars = open_.select(
+            *keys, F.element_at("alphas", -1).alias("alpha"), F.element_at("betas", -1).alias("beta"),
+            F.coalesce(F.try_element_at("betas", F.lit(-2)), F.lit(0.0)).alias("beta_before"),
+        )
+        rest = F.col("w") - F.col("alpha") * F.col("x") - F.col("beta_before") * F.col("before")
+        vectors = step.join(scalars, keys).select(*keys, "j", (rest / F.col("beta")).alias("x"), F.col("x").alias("before"))
+    found = settled[0]
+    for more in settled[1:]:
+        found = found.unionByName(more)
+    return shapes.select(*keys).join(found, keys, "left").select(*keys, F.coalesce("sigma", F.lit(0.0)).alias("sigma"))
