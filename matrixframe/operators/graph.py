@@ -66,13 +66,13 @@ def reached_pairs(adj: DataFrame, keys: list[str], work_budget: int = DEFAULT_WO
 
 
 def _blocked_targets(reached: DataFrame, vertices: DataFrame, keys: list[str], exempt_antidiagonal: bool) -> DataFrame:
-    """Per source: reached targets plus the targets that never fail, plus sentinels -1 and n."""
+    """Per source: reached targets plus the targets that never fail, plus sentinels -1 and n. Some come twice."""
     sources = index_range(vertices.select(*keys, "n"), "n", "i")
     fixed = [F.col("i"), F.lit(-1).cast("bigint"), F.col("n")]
     if exempt_antidiagonal:
         fixed.append(F.col("n") - 1 - F.col("i"))
     markers = sources.select(*keys, "i", F.explode(F.array(*fixed)).alias("j"))
-    return markers.unionByName(reached.select(*keys, "i", "j")).distinct()
+    return markers.unionByName(reached.select(*keys, "i", "j"))
 
 
 def failing_gaps(
@@ -86,7 +86,7 @@ def failing_gaps(
 
     A pair fails when ``i != j``, there is no walk of one or two edges, and
     (with the exemption) ``i + j != n - 1``. The window runs per source and
-    holds at most ``n + 2`` rows.
+    holds at most ``n + 3`` rows.
     """
     blocked = _blocked_targets(reached_pairs(adj, keys, work_budget), vertices, keys, exempt_antidiagonal)
     w = Window.partitionBy(*keys, "i").orderBy("j")
@@ -120,13 +120,33 @@ def shallow_verdict(
 
     One row per graph of ``vertices``: ``n, is_shallow, failing_pairs,
     witness_i, witness_j`` (the smallest failing pair, null when shallow).
-    Counts come from the gap lengths, so the failing pairs are never listed.
+    Reached targets are only counted for each source. Gaps between them are sought
+    for one source of each graph, the smallest that misses any.
     """
-    gaps = failing_gaps(adj, vertices, keys, exempt_antidiagonal, work_budget)
-    per_graph = gaps.groupBy(*keys).agg(
-        F.sum(F.col("hi") - F.col("lo") + 1).cast("bigint").alias("__failing"),
-        F.min(F.struct("i", "lo")).alias("__witness"),
+    exempt = F.lit(exempt_antidiagonal)
+    opposite = F.col("n") - 1 - F.col("i")
+    reached = reached_pairs(adj, keys, work_budget).join(vertices.select(*keys, "n"), keys)
+    counts = reached.where(~(exempt & (F.col("j") == opposite))).groupBy(*keys, "i").agg(F.count(F.lit(1)).alias("__reached"))
+    sources = index_range(vertices.select(*keys, "n"), "n", "i").join(counts, [*keys, "i"], "left")
+    never_fails = F.when(exempt & (F.col("i") != opposite), 1).otherwise(0)
+    missing = F.col("n") - 1 - never_fails - F.coalesce(F.col("__reached"), F.lit(0))
+    per_graph = stage_table(
+        sources.select(*keys, "i", missing.alias("__missing")).where("__missing > 0")
+        .groupBy(*keys).agg(F.sum("__missing").cast("bigint").alias("__failing"), F.min("i").alias("i")),
+        "failing-sources",
+    )
+    onward = adj.select(*keys, "i", "j")
+    one = onward.join(per_graph.select(*keys, "i"), [*keys, "i"])
+    two = one.withColumnRenamed("j", "__k").join(onward.withColumnRenamed("i", "__k"), [*keys, "__k"]).select(*keys, "i", "j")
+    source = per_graph.join(vertices.select(*keys, "n"), keys)
+    fixed = [F.col("i"), F.lit(-1).cast("bigint")] + ([opposite] if exempt_antidiagonal else [])
+    blocked = source.select(*keys, F.explode(F.array(*fixed)).alias("j")).unionByName(one.unionByName(two).select(*keys, "j")).distinct()
+    following = F.lead("j").over(Window.partitionBy(*keys).orderBy("j"))
+    first_gap = (
+        blocked.withColumn("__next", following).where(F.col("__next").isNull() | (F.col("__next") > F.col("j") + 1))
+        .groupBy(*keys).agg((F.min("j") + 1).alias("__target"))
     )
+    per_graph = per_graph.join(first_gap, keys)
     return (
         vertices.select(*keys, F.col("n").cast("bigint").alias("n"))
         .join(per_graph, keys, "left")
@@ -135,8 +155,8 @@ def shallow_verdict(
             "n",
             (F.coalesce(F.col("__failing"), F.lit(0)) == 0).alias("is_shallow"),
             F.coalesce(F.col("__failing"), F.lit(0)).cast("bigint").alias("failing_pairs"),
-            F.col("__witness.i").cast("bigint").alias("witness_i"),
-            F.col("__witness.lo").cast("bigint").alias("witness_j"),
+            F.col("i").cast("bigint").alias("witness_i"),
+            F.col("__target").cast("bigint").alias("witness_j"),
         )
     )
 

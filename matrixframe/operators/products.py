@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matrixframe.operators.cells import drop_zeros, transpose
+from matrixframe.session import stage_table
 
 # Partial products one task may form for a single inner index before it is split.
 DEFAULT_WORK_BUDGET = 4_000_000
@@ -35,41 +36,35 @@ def inner_join_spread(
 ) -> DataFrame:
     """Join ``a (keys, k, a_cols)`` with ``b (keys, k, b_cols)`` on ``(keys, k)``.
 
-    Hot inner indices are split as described in the module docstring. The
-    table of hot indices holds at most ``(|a| + |b|) / sqrt(work_budget)``
-    rows; Spark's adaptive execution broadcasts it when its measured size
-    is small and shuffles it otherwise.
+    Hot inner indices are split as described in the module docstring. Their table holds at
+    most ``(|a| + |b|) / sqrt(work_budget)`` rows. It is written first, so Spark knows its size and
+    broadcasts it if small; without hot indices the join is a plain one. Both inputs are read
+    twice: write them before if they are costly to compute.
     """
     side = max(1, int(work_budget**0.5))
-    deg_a = a.groupBy(*keys, "k").agg(F.count(F.lit(1)).alias("__na"))
-    deg_b = b.groupBy(*keys, "k").agg(F.count(F.lit(1)).alias("__nb"))
-    hot = (
-        deg_a.join(deg_b, [*keys, "k"])
+    on = [*keys, "k"]
+    deg_a = a.groupBy(*on).agg(F.count(F.lit(1)).alias("__na"))
+    deg_b = b.groupBy(*on).agg(F.count(F.lit(1)).alias("__nb"))
+    hot = stage_table(
+        deg_a.join(deg_b, on)
         .where(F.col("__na") * F.col("__nb") > F.lit(work_budget))
-        .select(
-            *keys,
-            "k",
-            F.ceil(F.col("__na") / side).cast("int").alias("__sa"),
-            F.ceil(F.col("__nb") / side).cast("int").alias("__sb"),
-        )
-    )
-    a_salted = (
-        a.join(hot, [*keys, "k"], "left")
-        .withColumn("__sa", F.coalesce("__sa", F.lit(1)))
-        .withColumn("__sb", F.coalesce("__sb", F.lit(1)))
-        .withColumn("__salt_a", F.pmod(F.xxhash64(*a_cols), F.col("__sa")).cast("int"))
-        .withColumn("__salt_b", F.explode(F.sequence(F.lit(0), F.col("__sb") - 1)))
-        .drop("__sa", "__sb")
-    )
-    b_salted = (
-        b.join(hot, [*keys, "k"], "left")
-        .withColumn("__sa", F.coalesce("__sa", F.lit(1)))
-        .withColumn("__sb", F.coalesce("__sb", F.lit(1)))
-        .withColumn("__salt_b", F.pmod(F.xxhash64(*b_cols), F.col("__sb")).cast("int"))
-        .withColumn("__salt_a", F.explode(F.sequence(F.lit(0), F.col("__sa") - 1)))
-        .drop("__sa", "__sb")
+        .select(*on, F.ceil(F.col("__na") / side).cast("int").alias("__sa"), F.ceil(F.col("__nb") / side).cast("int").alias("__sb")),
+        "hot-indices",
     )
-    return a_salted.join(b_salted, [*keys, "k", "__salt_a", "__salt_b"]).drop("__salt_a", "__salt_b")
+    if hot.isEmpty():
+        return a.join(b, on)
+
+    def salted(df: DataFrame, cols: list[str], own: str, other: str) -> DataFrame:
+        parts = lambda side: F.coalesce(F.col(f"__s{side}"), F.lit(1))
+        return (
+            df.join(hot, on, "left")
+            .withColumn(f"__salt_{own}", F.pmod(F.xxhash64(*cols), parts(own)).cast("int"))
+            .withColumn(f"__salt_{other}", F.explode(F.sequence(F.lit(0), parts(other) - 1)))
+            .drop("__sa", "__sb")
+        )
+
+    salts = ["__salt_a", "__salt_b"]
+    return salted(a, a_cols, "a", "b").join(salted(b, b_cols, "b", "a"), [*on, *salts]).drop(*salts)
 
 
 def partial_products(a: DataFrame, b: DataFrame, keys: list[str], work_budget: int = DEFAULT_WORK_BUDGET) -> DataFrame:
@@ -88,6 +83,7 @@ def matmul(a: DataFrame, b: DataFrame, keys: list[str], work_budget: int = DEFAU
 
 def gram(m: DataFrame, keys: list[str], work_budget: int = DEFAULT_WORK_BUDGET) -> DataFrame:
     """``A-transpose . A`` per key as ``(keys, p, q, v)``, non-zero cells only."""
+    m = stage_table(drop_zeros(m.select(*keys, "i", "j", "v")), "gram-operand")
     g = matmul(transpose(m), m, keys, work_budget)
     return g.select(*keys, F.col("i").alias("p"), F.col("j").alias("q"), "v")
 
@@ -96,10 +92,11 @@ def power(m: DataFrame, keys: list[str], exponent: int, work_budget: int = DEFAU
     """``A ** exponent`` per key by repeated products (exponent >= 1)."""
     if exponent < 1:
         raise ValueError("exponent must be at least 1")
-    result = drop_zeros(m.select(*keys, "i", "j", "v"))
-    base = result
-    for _ in range(exponent - 1):
+    result = base = stage_table(drop_zeros(m.select(*keys, "i", "j", "v")), "power")
+    for left in range(exponent - 1, 0, -1):
         result = matmul(result, base, keys, work_budget)
+        if left > 1:
+            result = stage_table(result, "power")
     return result
 
 
