@@ -166,3 +166,10 @@ def test_cells_are_numbered_across_strips_and_runs(spark, monkeypatch):
     found = {tuple(r) for r in cell_ops.sorted_triples(df, ["k"]).collect()}
     expected = {(k, n, *r[1:]) for k in ("a", "b") for n, r in enumerate(sorted(r for r in rows if r[0] == k))}
     assert found == expected
+
+
+def test_densify_fills_every_shape(spark):
+    cells = spark.createDataFrame([(1, 0, 1, 2.5), (1, 1, 0, 0.0)], "m long, i long, j long, v double")
+    shapes = spark.createDataFrame([(1, 2, 2), (2, 1, 2), (3, 0, 4), (4, 4, 0)], "m long, n_rows long, n_cols long")
+    found = sorted(tuple(r) for r in cell_ops.densify(cells, shapes, ["m"]).collect())
+    assert found == [(1, 0, 0, 0.0), (1, 0, 1, 2.5), (1, 1, 0, 0.0), (1, 1, 1, 0.0), (2, 0, 0, 0.0), (2, 0, 1, 0.0)]

@@ -43,6 +43,7 @@ CASES = [
     (graphs.validate_edges, graphs.VALIDATE_EDGES_SQL),
     (text.ingest_matrix_text, text.INGEST_MATRIX_TEXT_SQL),
     (text.quarantine_matrix_lines, text.QUARANTINE_MATRIX_LINES_SQL),
+    (text.ingest_edge_text, text.INGEST_EDGE_TEXT_SQL),
     (text.ingest_vector_text, text.INGEST_VECTOR_TEXT_SQL),
     (text.matrix_shape, text.MATRIX_SHAPE_SQL),
     (text.tile_scan_report, text.TILE_SCAN_REPORT_SQL),
@@ -50,6 +51,7 @@ CASES = [
     (requests.validate_requests, requests.VALIDATE_REQUESTS_SQL),
     (requests.sparse_matmul, requests.SPARSE_MATMUL_SQL),
     (requests.dense_matmul, requests.DENSE_MATMUL_SQL),
+    (requests.dense_product_to_text, requests.DENSE_PRODUCT_TO_TEXT_SQL),
     (requests.matvec_to_text, requests.MATVEC_TO_TEXT_SQL),
     (requests.product_join_size, requests.PRODUCT_JOIN_SIZE_SQL),
     (requests.sparse_product_report, requests.SPARSE_PRODUCT_REPORT_SQL),
