@@ -21,7 +21,7 @@ from matrixframe.operators.cells import drop_zeros
 from matrixframe.session import stage_table
 
 # Greatest relative error of the eigenvalue by the estimate, which can be far too low while the next eigenvalue is still unclear.
-TOLERANCE = 1e-10
+TOLERANCE = 1e-8
 
 
 def top_eigenvalue(alphas: np.ndarray, betas: np.ndarray) -> tuple[float, float]:
