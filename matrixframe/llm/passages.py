@@ -1,14 +1,13 @@
 """Fuzzy passages that texts repeat from other texts.
 
-Every text is cut into overlapping runs of ``SEED_WORDS`` words, of which the one with
-the least hash in each window of ``SEED_WINDOW`` runs is a seed: equal passages of
-``SEED_WORDS + SEED_WINDOW - 1`` words or more always share one. A seed is joined to
-its first occurrence (the smallest document id), so a passage that thousands of
-documents hold gives one match for each of them, not one for each pair.
+Every run of ``SEED_WORDS`` words in a text is a seed, so a passage is found wherever one such
+run is left unchanged. Seeds are dealt to buckets by their hash, packed to a few
+bytes each, and each is matched with its first occurrence (the smallest document id), so a passage that
+thousands of documents hold gives one match for each of them, not one for each pair.
 
 The matches of a text with an earlier one are chained in the order in which both
-have them, at a cost for gaps, with a Fenwick tree of best prefixes. Chains are
-then aligned word by word on the texts themselves.
+have them, at a cost for gaps, with a Fenwick tree of best prefixes. Chains, also those of
+one match, are then aligned word by word on the texts themselves.
 """
 
 from __future__ import annotations
@@ -26,13 +25,16 @@ from matrixframe.session import stage_table
 from matrixframe.sources.tables import read_table
 
 SEED_WORDS = 8
-SEED_WINDOW = 12
+#: A bucket of seeds is for so many characters of text; there are this many buckets at least.
+BUCKET_CHARS, LEAST_BUCKETS = 12_000_000, 64
 #: What a match adds to a chain's score, and what a word between two matches costs.
 MATCH_GAIN, GAP_COST = 8.0, 0.5
 #: A chain ends where more words than this lie between two matches.
 GAP_WORDS = 30
 #: Words around a chain in which its ends are sought.
-MARGIN = SEED_WORDS + SEED_WINDOW
+MARGIN = 64
+#: Words that one side may have more than the other where they go on with so many equal ones.
+SHIFTS, SHIFT_EQUAL = ((0, 1), (1, 0), (0, 2), (2, 0), (1, 2), (2, 1)), 4
 #: Parts of texts are fetched from and up to multiples of this, so one text has few different parts.
 PART_WORDS = 64
 #: An aligned chain counts if so many of its words, and this share of them, are equal.
@@ -41,30 +43,78 @@ LEAST_EQUAL, LEAST_SHARE = 15, 0.7
 JOINED_WITHIN = 4
 
 
-def _seeds(docs: DataFrame) -> DataFrame:
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: bytes that hardly differ stand together, and compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _seeds(docs: DataFrame, buckets: int) -> DataFrame:
+    """All seeds, packed: for each bucket and some texts, five bytes of each hash, and where the seeds stand."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             for at, texts in text_chunks(batch.column("text"), fold_case=True):
                 bounds = texts.word_bounds()
                 runs = window_hashes(texts.word_hashes(), SEED_WORDS)
-                chosen = []
-                for a, b in zip(bounds[:-1], bounds[1:]):
-                    own = runs[a : max(a, b - SEED_WORDS + 1)]
-                    if not len(own):
-                        continue
-                    width = min(SEED_WINDOW, len(own))
-                    views = np.lib.stride_tricks.sliding_window_view(own, width)
-                    chosen.append(a + np.unique(views.argmin(1) + np.arange(len(views))))
-                if chosen:
-                    picked = np.concatenate(chosen)
-                    row = texts.row[picked]
-                    yield pa.record_batch(
-                        [pa.array(runs[picked].view(np.int64)), pa.array(ids[at + row]), pa.array((picked - bounds[row]).astype(np.int32))],
-                        ["seed", "id", "at"],
-                    )
-
-    return docs.mapInArrow(rows, "seed long, id long, at int")
+                row = texts.row[: len(runs)]
+                whole = np.flatnonzero(np.arange(len(runs)) + SEED_WORDS <= bounds[row + 1])
+                bucket = ((runs[whole] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
+                order = np.argsort(bucket, kind="stable")
+                whole, bucket = whole[order], bucket[order]
+                hashes = runs[whole].view(np.uint8).reshape(-1, 8)[:, :5]
+                own, place = ids[at + row[whole]], (whole - bounds[row[whole]]).astype(np.int32)
+                cuts = [*np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + 1)).tolist(), len(bucket)]
+                parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+                yield pa.record_batch(
+                    [pa.array([int(bucket[p.start]) for p in parts], pa.int32()),
+                     pa.array([hashes[p].tobytes() for p in parts], pa.binary()),
+                     pa.array([_planes(np.diff(own[p], prepend=0)) for p in parts], pa.binary()),
+                     pa.array([_planes(place[p]) for p in parts], pa.binary())],
+                    ["bucket", "hashes", "ids", "places"],
+                )
+
+    return docs.mapInArrow(rows, "bucket int, hashes binary, ids binary, places binary")
+
+
+def _repeated(packed: DataFrame) -> DataFrame:
+    """Each seed that an earlier text has as well: ``(seed, id, x, rank, other, y)``.
+
+    ``other`` is the first text with the seed and ``y`` its first place there; ``rank`` counts the texts before this one.
+    """
+
+    def match(table: pa.Table) -> pa.Table:
+        column = lambda c: table.column(c).to_pylist()
+        short = np.frombuffer(b"".join(column("hashes")), np.uint8).reshape(-1, 5)
+        hashes = np.zeros((len(short), 8), np.uint8)
+        hashes[:, :5] = short
+        hashes = hashes.view(np.int64).ravel()
+        ids = np.concatenate([np.cumsum(_from_planes(p, np.int64)) for p in column("ids")])
+        places = np.concatenate([_from_planes(p, np.int32) for p in column("places")])
+        order = np.argsort(hashes)
+        same = np.diff(hashes[order]) == 0
+        order = order[np.append(same, False) | np.append(False, same)]
+        order = order[np.lexsort((places[order], ids[order], hashes[order]))]
+        hashes, ids, places = hashes[order], ids[order], places[order]
+        new = np.append(True, np.diff(hashes) != 0)[: len(order)]
+        text = np.cumsum(new | np.append(True, np.diff(ids) != 0)[: len(order)])
+        first = np.flatnonzero(new)
+        seed = np.cumsum(new) - 1
+        rank = text - text[first][seed]
+        later = np.flatnonzero(rank)
+        origin = first[seed[later]]
+        bucket = table.column("bucket")[0].as_py()
+        return pa.table({
+            "seed": pa.array(seed[later] + (bucket << 32), pa.int64()), "id": ids[later], "x": places[later],
+            "rank": pa.array(rank[later], pa.int32()), "other": ids[origin], "y": places[origin],
+        })
+
+    return packed.groupBy("bucket").applyInArrow(match, "seed long, id long, x int, rank int, other long, y int")
 
 
 def chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
@@ -108,6 +158,15 @@ def chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
+def _thinned(other: np.ndarray, y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The numbers of the matches that are needed, by other text: of matches that follow word by word, those that still touch."""
+    order = np.lexsort((x, x - y, other))
+    o, d, p = other[order], (x - y)[order], x[order]
+    starts = np.append(True, (np.diff(o) != 0) | (np.diff(d) != 0) | (np.diff(p) != 1))
+    since = p - p[np.flatnonzero(starts)][np.cumsum(starts) - 1]
+    return order[(since % SEED_WORDS == 0) | np.append(starts[1:], True)]
+
+
 def _chains(matches: DataFrame) -> DataFrame:
     """Chains ``(id, other, xs, ys)`` of each text's matches; a text has no more matches than words."""
 
@@ -117,9 +176,12 @@ def _chains(matches: DataFrame) -> DataFrame:
             for i, found in zip(batch.column("id").to_pylist(), batch.column("found")):
                 parts = found.values
                 other, y, x = (parts.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-                for o in np.unique(other):
-                    own = np.flatnonzero(other == o)
-                    out += [(i, int(o), x[own[c]], y[own[c]]) for c in chain(x[own], y[own])]
+                kept = _thinned(other, y, x)
+                other, y, x = other[kept], y[kept], x[kept]
+                cuts = [0, *(np.flatnonzero(np.diff(other)) + 1).tolist(), len(other)]
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    own = [np.zeros(1, np.int64)] if b - a == 1 else chain(x[a:b], y[a:b])
+                    out += [(i, int(other[a]), x[a:b][c], y[a:b][c]) for c in own]
             yield pa.record_batch(
                 [pa.array([r[0] for r in out], pa.int64()), pa.array([r[1] for r in out], pa.int64()),
                  list_column([r[2] for r in out], pa.int32()), list_column([r[3] for r in out], pa.int32())],
@@ -131,23 +193,23 @@ def _chains(matches: DataFrame) -> DataFrame:
 
 
 def _parts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Word hashes of the parts ``(id, low, high)`` of texts."""
+    """Short word hashes of the parts ``(id, low, high)`` of texts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, ranges = batch.column("id").to_pylist(), batch.column("ranges")
             for at, texts in text_chunks(batch.column("text"), fold_case=True):
-                hashes, bounds = texts.word_hashes().view(np.int64), texts.word_bounds()
+                hashes, bounds = texts.word_hashes().astype(np.uint32).view(np.int32), texts.word_bounds()
                 found = [(ids[at + k], r["low"], r["high"], hashes[a:b][r["low"] : r["high"]])
                          for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) for r in ranges[at + k].as_py()]
                 yield pa.record_batch(
                     [*(pa.array([f[c] for f in found], t) for c, t in enumerate((pa.int64(), pa.int32(), pa.int32()))),
-                     list_column([f[3] for f in found], pa.int64())],
+                     list_column([f[3] for f in found], pa.int32())],
                     ["id", "low", "high", "words"],
                 )
 
     ranges = wanted.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
-    return docs.join(ranges, "id").select("id", "text", "ranges").mapInArrow(rows, "id long, low int, high int, words array<long>")
+    return docs.join(ranges, "id").select("id", "text", "ranges").mapInArrow(rows, "id long, low int, high int, words array<int>")
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -163,27 +225,37 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return row[-1]
 
 
-def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far equal words go on from here, few changed words among them: words, equal words."""
-    n = min(len(a), len(b), MARGIN)
-    if not n:
-        return 0, 0
-    same = a[:n] == b[:n]
-    gain = np.cumsum(np.where(same, 1, -3))
-    best = int(gain.argmax())
-    return (best + 1, int(same[: best + 1].sum())) if gain[best] > 0 else (0, 0)
+def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+    """How far equal words go on from here, few changed, added or lost ones among them: words of both sides, equal words."""
+    x = y = equal = 0
+    a, b = a[:MARGIN], b[:MARGIN]
+    while True:
+        n = min(len(a) - x, len(b) - y)
+        if n:
+            same = a[x : x + n] == b[y : y + n]
+            gain = np.cumsum(np.where(same, 1, -3))
+            best = int(gain.argmax())
+            if gain[best] > 0:
+                x, y, equal = x + best + 1, y + best + 1, equal + int(same[: best + 1].sum())
+        for i, j in SHIFTS:
+            ahead = a[x + i : x + i + SHIFT_EQUAL]
+            if len(ahead) == SHIFT_EQUAL and ahead.tobytes() == b[y + j : y + j + SHIFT_EQUAL].tobytes():
+                x, y = x + i, y + j
+                break
+        else:
+            return x, y, equal
 
 
 def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple[int, int, int]:
     """Where the passage around a chain starts and ends in ``a``, and how many of its words are equal in ``b``."""
-    left, equal = _reach(a[: xs[0]][::-1], b[: ys[0]][::-1])
+    left, _, equal = _reach(a[: xs[0]][::-1], b[: ys[0]][::-1])
     x, y = int(xs[0]), int(ys[0])
     for nx, ny in zip(xs.tolist(), ys.tolist()):
         if nx > x or ny > y:
             equal += _common(a[x:nx], b[y:ny]) if nx >= x and ny >= y else min(nx - x, ny - y)
         equal += SEED_WORDS
         x, y = nx + SEED_WORDS, ny + SEED_WORDS
-    right, more = _reach(a[x:], b[y:])
+    right, _, more = _reach(a[x:], b[y:])
     return int(xs[0]) - left, x + right, max(0, equal + more)
 
 
@@ -211,21 +283,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     equal rows give one result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    seeds = stage_table(_seeds(docs), "seeds")
-    first = (
-        seeds.groupBy("seed").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last")
-    )
-    # Where the first document has the seed more than once, its first place counts.
-    origin = (
-        seeds.join(first, (seeds["seed"] == first["seed"]) & (seeds["id"] == first["other"])).drop(first["seed"])
-        .groupBy("seed", "other").agg(F.min("at").alias("y"))
-    )
-    matches = seeds.join(origin, "seed").where("other < id").select("id", "other", "y", F.col("at").alias("x"))
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    matches = stage_table(_repeated(_seeds(docs, LEAST_BUCKETS + size // BUCKET_CHARS)), "repeated-seeds")
 
     low = lambda c: (F.floor(F.greatest(F.element_at(c, 1) - MARGIN, F.lit(0)) / PART_WORDS) * PART_WORDS).cast("int")
     high = lambda c: (F.ceil((F.element_at(c, -1) + SEED_WORDS + MARGIN) / PART_WORDS) * PART_WORDS).cast("int")
     chains = stage_table(
-        _chains(matches).where("size(xs) > 1")
+        _chains(matches)
         .select("*", low("xs").alias("low"), high("xs").alias("high"), low("ys").alias("other_low"), high("ys").alias("other_high")),
         "chains",
     )

@@ -78,3 +78,30 @@ def test_odd_rows(spark):
     kept = passages.cut_repeated_passages(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} >= {1, None, 7, 8, 9, 11} and kept.where("doc_id = 4").count() == 0
+
+
+def edited(rng, passage, share):
+    """The passage with this share of its words changed, dropped or doubled at random."""
+    out = []
+    for w in passage:
+        out += rng.choice([["changed"], ["other"], [f"e{rng.randrange(10**6)}"], [], [w, "more"]]) if rng.random() < share else [w]
+    return out
+
+
+def test_finds_edited_passages(spark):
+    rng = random.Random(8)
+    texts, evenly, at_random = {}, [], []
+    for i in range(100):
+        passage = words(rng, 60)
+        texts[i] = words(rng, 30) + passage + words(rng, 30)
+        texts[1000 + i] = words(rng, 20) + ["changed" if k % 10 == 9 else w for k, w in enumerate(passage)] + words(rng, 20)
+        evenly.append(1000 + i)
+        passage = words(rng, 100)
+        texts[2000 + i] = words(rng, 30) + passage + words(rng, 30)
+        texts[3000 + i] = words(rng, 20) + edited(rng, passage, 0.05) + words(rng, 20)
+        at_random.append(3000 + i)
+    docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in texts.items()], SCHEMA)
+    found = {r.doc_id: r for r in passages.repeated_passages(docs).collect()}
+    assert set(evenly) <= set(found) <= {*evenly, *at_random}
+    assert all(found[i].match_doc_ids == [i - 1000] and found[i].first_word == 20 and found[i].n_words >= 59 for i in evenly)
+    assert len(set(at_random) & set(found)) >= 98
