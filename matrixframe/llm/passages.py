@@ -251,8 +251,10 @@ def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple
     left, _, equal = _reach(a[: xs[0]][::-1], b[: ys[0]][::-1])
     x, y = int(xs[0]), int(ys[0])
     for nx, ny in zip(xs.tolist(), ys.tolist()):
-        if nx > x or ny > y:
-            equal += _common(a[x:nx], b[y:ny]) if nx >= x and ny >= y else min(nx - x, ny - y)
+        if nx < x or ny < y:  # words that the match before has counted
+            equal += min(nx - x, ny - y)
+        elif nx > x or ny > y:
+            equal += _common(a[x:nx], b[y:ny])
         equal += SEED_WORDS
         x, y = nx + SEED_WORDS, ny + SEED_WORDS
     right, _, more = _reach(a[x:], b[y:])
@@ -262,9 +264,9 @@ def align(a: np.ndarray, b: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> tuple
 def _aligned(chains: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            xs, ys, a, b = (batch.column(c) for c in ("xs", "ys", "a", "b"))
+            xs, ys, a, b = ((c.values.to_numpy(), c.offsets.to_numpy().tolist()) for c in (batch.column(n) for n in ("xs", "ys", "a", "b")))
             low, other_low = batch.column("low").to_numpy(), batch.column("other_low").to_numpy()
-            arrays = lambda c, k: c[k].values.to_numpy()
+            arrays = lambda c, k: c[0][c[1][k] : c[1][k + 1]]
             found = [align(arrays(a, k), arrays(b, k), arrays(xs, k) - low[k], arrays(ys, k) - other_low[k]) for k in range(len(batch))]
             start, end, equal = np.array(found, np.int64).reshape(-1, 3).T
             yield pa.record_batch([batch.column("id"), batch.column("other"), pa.array(low + start), pa.array(low + end), pa.array(equal)],
@@ -273,19 +275,8 @@ def _aligned(chains: DataFrame) -> DataFrame:
     return chains.mapInArrow(rows, "id long, other long, start long, end long, equal long")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per passage of ``min_words`` words or more that a text shares with texts of smaller ids.
-
-    Returns ``(id, first_word, last_word, n_words, equal_share, match_doc_ids)``: word positions from 0, the
-    share of words that are equal, and the documents that have the passage first. The
-    document with the smallest id has no row for the passage. Case of A to Z is ignored. Rows without an id,
-    null texts and texts shorter than a seed have no passages. Of repeated ids, each text counts, and
-    equal rows give one result.
-    """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    matches = stage_table(_repeated(_seeds(docs, LEAST_BUCKETS + size // BUCKET_CHARS)), "repeated-seeds")
-
+def _stretches(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """What matches ``(id, other, y, x)`` lead to: stretches of texts ``(id, other, start, end, equal)`` with few words changed."""
     low = lambda c: (F.floor(F.greatest(F.element_at(c, 1) - MARGIN, F.lit(0)) / PART_WORDS) * PART_WORDS).cast("int")
     high = lambda c: (F.ceil((F.element_at(c, -1) + SEED_WORDS + MARGIN) / PART_WORDS) * PART_WORDS).cast("int")
     chains = stage_table(
@@ -301,18 +292,64 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
         chains.join(parts.withColumnRenamed("words", "a"), ["id", "low", "high"])
         .join(parts.select(F.col("id").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"), F.col("words").alias("b")),
               ["other", "other_low", "other_high"])
-    ).where((F.col("equal") >= LEAST_EQUAL) & (F.col("equal") >= LEAST_SHARE * (F.col("end") - F.col("start"))))
+    )
+    return stage_table(found.where((F.col("equal") >= LEAST_EQUAL) & (F.col("equal") >= LEAST_SHARE * (F.col("end") - F.col("start")))), "stretches")
+
+
+def _joined(stretches: DataFrame, min_words: int) -> DataFrame:
+    """Passages of ``min_words`` or more that stretches close together make up."""
     passage = "sum(int(start > coalesce(reach, -1000) + {0})) over (partition by id order by start, end, other)".format(JOINED_WITHIN)
     return (
-        found.selectExpr("*", "max(end) over (partition by id order by start, end, other rows between unbounded preceding and 1 preceding) reach")
+        stretches.selectExpr("*", "max(end) over (partition by id order by start, end, other rows between unbounded preceding and 1 preceding) reach")
         .selectExpr("*", f"{passage} passage")
         .groupBy("id", "passage")
         .agg(F.min("start").alias("first_word"), (F.max("end") - 1).alias("last_word"),
              (F.max("end") - F.min("start")).alias("n_words"),
              (F.sum("equal") / F.sum(F.col("end") - F.col("start"))).alias("equal_share"),
              F.sort_array(F.collect_set("other")).alias("match_doc_ids"))
-        .where(F.col("n_words") >= min_words).drop("passage").withColumnRenamed("id", id_col)
+        .where(F.col("n_words") >= min_words).drop("passage")
+    )
+
+
+def _by_text(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("found"))
+
+
+def _next_matches(seeds: DataFrame, found: DataFrame, rank: int) -> DataFrame:
+    """Matches of the seeds outside the passages ``found`` with the text that has so many earlier ones before it."""
+    left = (
+        seeds.where(F.col("rank") > rank).select("seed", "id", "x").join(_by_text(found), "id", "left")
+        .where("found is null or not exists(found, f -> x between f.first_word and f.last_word)").drop("found")
     )
+    origin = seeds.where(F.col("rank") == rank).groupBy("seed").agg(F.min("id").alias("other"), F.min("x").alias("y"))
+    return left.join(origin, "seed").select("id", "other", "y", "x")
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per passage of ``min_words`` words or more that a text shares with texts of smaller ids.
+
+    Returns ``(id, first_word, last_word, n_words, equal_share, match_doc_ids)``: word positions from 0, the
+    share of words that are equal, and the documents that have the passage first. The
+    document with the smallest id has no row for the passage. Case of A to Z is ignored. Rows without an id,
+    null texts and texts shorter than a seed have no passages. Of repeated ids, each text counts, and
+    equal rows give one result.
+
+    Each seed is first matched with the first text that has it. Seeds that lie in no passage then
+    are matched with the second one, the third one and so on, until a step finds no new passage.
+    So ``match_doc_ids`` need not list all texts that have a passage.
+    """
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    seeds = stage_table(_repeated(_seeds(docs, LEAST_BUCKETS + size // BUCKET_CHARS)), "repeated-seeds")
+    stretches = _stretches(docs, seeds.select("id", "other", "y", "x"))
+    found, rank, new = stage_table(_joined(stretches, min_words), "passages"), 0, True
+    while new:
+        rank, before = rank + 1, _by_text(found)
+        stretches = stretches.unionByName(_stretches(docs, _next_matches(seeds, found, rank)))
+        found = stage_table(_joined(stretches, min_words), "passages")
+        apart = "found is null or not exists(found, f -> f.first_word <= last_word and f.last_word >= first_word)"
+        new = not found.join(before, "id", "left").where(apart).isEmpty()
+    return found.withColumnRenamed("id", id_col)
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:

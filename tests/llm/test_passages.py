@@ -105,3 +105,21 @@ def test_finds_edited_passages(spark):
     assert set(evenly) <= set(found) <= {*evenly, *at_random}
     assert all(found[i].match_doc_ids == [i - 1000] and found[i].first_word == 20 and found[i].n_words >= 59 for i in evenly)
     assert len(set(at_random) & set(found)) >= 98
+
+
+def test_looks_beyond_the_first_text_with_the_same_words(spark):
+    rng = random.Random(9)
+    line, passage = words(rng, 9), words(rng, 60)
+    other = ["changed" if k % 7 == 0 else w for k, w in enumerate(passage)]
+    passage[28:37] = other[28:37] = line  # the only words in a row that stay, and two earlier texts have them
+    new = words(rng, 60)
+    texts = {1: words(rng, 40) + line + words(rng, 40), 2: words(rng, 30) + passage, 3: other + words(rng, 30), 4: new, 5: words(rng, 9) + new}
+    docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in texts.items()], SCHEMA)
+    found = {r.doc_id: r.match_doc_ids for r in passages.repeated_passages(docs).collect()}
+    assert found == {3: [2], 5: [4]}
+
+
+def test_words_under_several_matches_count_once():
+    a = np.arange(40)
+    b = np.concatenate([np.arange(100, 110), a[10:19], np.arange(200, 221)])
+    assert passages.align(a, b, np.array([10, 11]), np.array([10, 11])) == (10, 19, 9)
