@@ -1,4 +1,7 @@
-"""Token counts of texts for unigram tokenizers, without making the tokens.
+"""Token counts of texts.
+
+A sentencepiece file, whether it merges pairs or is a unigram model, counts by its own rules (``count_model_tokens``).
+For a unigram vocabulary alone, ``count_tokens`` counts without making the tokens.
 
 A unigram tokenizer cuts a text into the vocabulary's pieces with the highest sum of scores. An
 Aho-Corasick automaton lists all pieces in a word in one pass; for each place the best score so far and its number of
@@ -123,7 +126,26 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]], id_col: s
     return found.mapInArrow(rows, f"id {kind}, n_tokens long").withColumnRenamed("id", id_col)
 
 
+def count_model_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, n_tokens)`` of each row, as the tokenizer in the sentencepiece file ``path`` cuts it. Null and empty texts have no tokens."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto()
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the tokenizer's file
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        for batch in batches:
+            counts: list[int] = []
+            for at in range(0, len(batch), 64):  # few enough texts for all their tokens to fit in memory
+                texts = pc.fill_null(batch.column("text").slice(at, 64), "").to_pylist()
+                counts += map(len, tokenizer.encode(texts, num_threads=1))
+            yield pa.record_batch([batch.column("id"), pa.array(counts, pa.int64())], ["id", "n_tokens"])
+
+    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = found.schema["id"].dataType.simpleString()
+    return found.mapInArrow(rows, f"id {kind}, n_tokens long").withColumnRenamed("id", id_col)
+
+
 def document_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Token counts of all documents; ``model`` is a sentencepiece file, by default the 32k one in ``TOKENIZER_DIR``."""
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(read_table(spark, folder, "documents"), read_vocabulary(path))
+    return count_model_tokens(read_table(spark, folder, "documents"), path)

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from matrixframe.llm import token_counts
@@ -38,3 +39,12 @@ def test_public_vocabulary(spark, small):
     vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [r.text for r in spark.read.parquet(f"{small}/documents.parquet").select("text").collect()]
     check(spark, vocabulary, texts + ["🙂 x\t\ty", "<s> a </s>", "x" * 3000, "é" * 500], 0, True)
+
+
+def test_documents_are_counted_as_the_tokenizer_file_cuts_them(spark, small):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR names no folder of tokenizers")
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    found = {r.doc_id: r.n_tokens for r in token_counts.document_tokens(spark, small).collect()}
+    assert found == {i: len(tokenizer.encode(t or "")) for i, t in texts.items()}
