@@ -330,7 +330,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
 
     Returns ``(id, first_word, last_word, n_words, equal_share, match_doc_ids)``: word positions from 0, the
     share of words that are equal, and the documents that have the passage first. The
-    document with the smallest id has no row for the passage. Case of A to Z is ignored. Rows without an id,
+    document with the smallest id has no row for the passage. What a text repeats only within itself is not reported. Case of A to Z is ignored. Rows without an id,
     null texts and texts shorter than a seed have no passages. Of repeated ids, each text counts, and
     equal rows give one result.
 
