@@ -93,9 +93,11 @@ def _frequent(docs: DataFrame, k: int) -> np.ndarray:
 
 def _signatures(s: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     n = len(s)
-    if n < 2:  # such a set only links to equal ones
+    if n < 2 and percent > 50:  # such a set only links to equal ones
         return s[:0]
     misses = n - -(-percent * n // 100)
+    if misses + 2 > n:  # at 50 percent, one shingle links to two
+        return s
     common = np.zeros(n, bool)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)

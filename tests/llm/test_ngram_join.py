@@ -69,3 +69,9 @@ def test_odd_rows(spark):
     kept = ngram_join.keep_one_of_similar(docs)
     assert kept.columns == docs.columns
     assert kept.where("doc_id = 7").count() == 1 and kept.where("doc_id = 9").count() == 1
+
+
+def test_one_shingle_links_to_two_at_half(spark):
+    rows = [(1, "a b c"), (2, "a b c d"), (3, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in ngram_join.similar_texts(docs, 3, 50).collect()} == all_pairs(rows, 3, 50) == {(1, 1, 1), (2, 2, 1), (3, 1, 3)}
