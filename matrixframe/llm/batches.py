@@ -51,6 +51,11 @@ def _grown(name: str, n: int) -> np.ndarray:
     return have
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number modulo 2^64, and of its inverse."""
+    return _grown("up", n)[:n], _grown("down", n)[:n]
+
+
 @dataclass
 class Texts:
     """Some texts: their bytes, the byte offsets of each text, and their words."""
