@@ -6,7 +6,8 @@ the query is opened next. How many leaves it must visit is measured: for some qu
 vectors, and visits are widened until the leaves visited hold the wanted share of them.
 
 Equal vectors are folded into one first, so neither a vector that very many rows hold nor queries for it cost more than one.
-Spark deals leaves to tasks, large ones in blocks. A task holds one block and lets the queries for it stream past.
+Spark deals branches of the tree to tasks, as large as a task can hold; a larger leaf goes to several. The queries for a branch, each with
+the leaves that it visits there, stream past and leave with their nearest rows among all of these.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ SAMPLE_NUMBERS, SAMPLE_PER_LEAF = 2_000_000, 32
 LEAF_ROWS, BRANCHES = 1000, 8
 #: Visits are widened until this share of the true neighbours of so many queries is found.
 RECALL, CALIBRATION_QUERIES = 0.95, 300
-#: Numbers in one block of a leaf.
+#: Numbers that a task holds at once.
 BLOCK_NUMBERS = 2_000_000
+#: Queries compared at once with what a task holds.
+QUERIES_AT_ONCE = 64
 
 
 @dataclass
@@ -70,6 +73,23 @@ class Tree:
         return found
 
 
+    def branches(self, rows: np.ndarray, most: int) -> np.ndarray:
+        """For each leaf, the number of its branch: the largest part of the tree with no more than ``most`` rows, or the leaf alone."""
+        def leaves(node: int) -> list[int]:
+            return [-1 - node] if node < 0 else [leaf for b in self.behind[node] for leaf in leaves(b)]
+
+        branch, number, open_ = np.zeros(max(self.leaves, 1), np.int64), 0, [0 if self.centres else -1]
+        while open_:
+            node = open_.pop()
+            own = leaves(node)
+            if len(own) == 1 or rows[own].sum() <= most:
+                branch[own] = number
+                number += 1
+            else:
+                open_ += self.behind[node]
+        return branch
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (vectors @ centres.T - (centres**2).sum(1) / 2).argmax(1)
 
@@ -146,40 +166,46 @@ def _visits_needed(tree: Tree, queries: np.ndarray, truth: list[list[int]], rows
 
 
 def _searched(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``(point, score, id)``: the k nearest rows of each query in each block of a leaf that it visits."""
+    """``(point, score, id)``: the k rows nearest to each query in the leaves that it visits, by block of a branch."""
+
+    def answers(queries: pa.RecordBatch, leaf: np.ndarray, vectors: np.ndarray, ids: list[list[int]]) -> pa.RecordBatch:
+        asked, visits = _matrix(queries.column("vector")), queries.column("visits").to_pylist()
+        cuts = [0, *(np.flatnonzero(np.diff(leaf)) + 1).tolist(), len(leaf)]
+        first, found = np.array([i[0] for i in ids]), []
+        scores = np.full((len(asked), len(vectors)), -np.inf)
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            here = [q for q, order in enumerate(visits) if leaf[a] in order]
+            scores[here, a:b] = asked[here] @ vectors[a:b].T
+        for q, s in enumerate(scores):
+            near = sorted((-s[p], i) for p in _best(s, first, k) if s[p] > -np.inf for i in ids[p])
+            found += [(q, -less, i) for less, i in near[:k]]
+        return pa.record_batch(
+            [queries.column("point").take(pa.array([f[0] for f in found], pa.int32())), pa.array([f[1] for f in found], pa.float64()),
+             pa.array([f[2] for f in found], pa.int64())], ["point", "score", "id"],
+        )
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held, ids = None, [], []
+        block, held = None, []
         for batch in batches:
-            leaf, part, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("leaf", "block", "asks"))
-            cuts = np.flatnonzero((np.diff(leaf) != 0) | (np.diff(part) != 0) | (np.diff(asks) != 0)) + 1
-            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(leaf)]):
-                if a == b:
-                    continue
-                piece = batch.slice(a, b - a)
-                if (leaf[a], part[a]) != block:
-                    block, held, ids = (leaf[a], part[a]), [], []
-                if not asks[a]:
-                    held.append(_matrix(piece.column("vector")))
-                    ids += piece.column("ids").to_pylist()
-                    continue
-                if not held:
-                    continue
-                held = [np.concatenate(held)] if len(held) > 1 else held
-                first = np.array([i[0] for i in ids])
-                points_, scores, found = piece.column("point"), _matrix(piece.column("vector")) @ held[0].T, []
-                for q, s in enumerate(scores):
-                    rows_ = [(-s[p], i) for p in _best(s, first, k) for i in ids[p]]
-                    found += [(q, -less, i) for less, i in sorted(rows_)[:k]]
-                yield pa.record_batch(
-                    [points_.take(pa.array([f[0] for f in found], pa.int32())), pa.array([f[1] for f in found], pa.float64()),
-                     pa.array([f[2] for f in found], pa.int64())], ["point", "score", "id"],
-                )
-
-    both = points.select("leaf", "block", F.lit(False).alias("asks"), "point", "vector", "ids").unionByName(
-        queries.select("leaf", "block", F.lit(True).alias("asks"), "point", "vector", F.lit(None).cast("array<long>").alias("ids"))
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("branch", "block", "asks")], 1)
+            cuts = (np.flatnonzero((np.diff(keys, axis=0) != 0).any(1)) + 1).tolist()
+            for a, b in zip([0, *cuts], [*cuts, len(keys)] if len(keys) else []):
+                piece, (*own, asks) = batch.slice(a, b - a), keys[a].tolist()
+                if own != block:
+                    block, held = own, []
+                if not asks:
+                    held.append((piece.column("leaf").to_numpy(), _matrix(piece.column("vector")), piece.column("ids").to_pylist()))
+                elif held:
+                    leaf, vectors, ids = zip(*held)
+                    held = [(np.concatenate(leaf), np.concatenate(vectors), [i for part in ids for i in part])]
+                    for at in range(0, len(piece), QUERIES_AT_ONCE):
+                        yield answers(piece.slice(at, QUERIES_AT_ONCE), *held[0])
+
+    none = lambda kind: F.lit(None).cast(kind)
+    both = points.select("branch", "block", F.lit(False).alias("asks"), "leaf", "point", "vector", "ids", none("array<int>").alias("visits")).unionByName(
+        queries.select("branch", "block", F.lit(True).alias("asks"), none("int").alias("leaf"), "point", "vector", none("array<long>").alias("ids"), "visits")
     )
-    dealt = both.repartition("leaf", "block").sortWithinPartitions("leaf", "block", "asks")
+    dealt = both.repartition("branch", "block").sortWithinPartitions("branch", "block", "asks", "leaf")
     return dealt.mapInArrow(rows, "point binary, score double, id long")
 
 
@@ -217,7 +243,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     counts = np.zeros(max(tree.leaves, 1), np.int64)
     for row in points.groupBy("leaf").count().collect():
         counts[row.leaf] = row["count"]
-    blocks = np.maximum(1, -(-counts * size // BLOCK_NUMBERS))
+    branch = tree.branches(counts, BLOCK_NUMBERS // size)
+    blocks = np.maximum(1, -(-np.bincount(branch, counts).astype(np.int64) * size // BLOCK_NUMBERS))
 
     asked = rows.where("asks").select("point", F.col("id").alias("query_id"))
     queries = stage_table(points.select("point", "vector").join(asked.select("point").distinct(), "point"), "queries")
@@ -227,14 +254,24 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
 
     def with_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            visits = tree.visits(_matrix(batch.column("vector")), leaves, counts, k + 1)
-            found = [(q, leaf, block) for q, order in enumerate(visits) for leaf in order for block in range(blocks[leaf])]
-            own, leaf, block = (pa.array([f[c] for f in found], pa.int32()) for c in range(3))
-            yield pa.record_batch([batch.column("point").take(own), batch.column("vector").take(own), leaf, block], ["point", "vector", "leaf", "block"])
-
-    parts = F.element_at(F.lit(blocks.tolist()).cast("array<int>"), F.col("leaf") + 1)
-    dealt = points.withColumn("block", F.pmod(F.xxhash64("point"), parts).cast("int"))
-    found = _searched(dealt, queries.mapInArrow(with_visits, f"point binary, vector array<{kind}>, leaf int, block int"), k + 1)
+            found = []
+            for q, order in enumerate(tree.visits(_matrix(batch.column("vector")), leaves, counts, k + 1)):
+                by_branch: dict[int, list[int]] = {}
+                for leaf in order:
+                    by_branch.setdefault(int(branch[leaf]), []).append(leaf)
+                found += [(q, b, block, visits) for b, visits in by_branch.items() for block in range(blocks[b])]
+            own, to, block = (pa.array([f[c] for f in found], pa.int32()) for c in range(3))
+            yield pa.record_batch(
+                [batch.column("point").take(own), batch.column("vector").take(own), to, block, pa.array([f[3] for f in found], pa.list_(pa.int32()))],
+                ["point", "vector", "branch", "block", "visits"],
+            )
+
+    at_leaf = lambda values, leaf: F.element_at(F.lit(values.tolist()).cast("array<int>"), leaf + 1)
+    dealt = points.withColumn("branch", at_leaf(branch, F.col("leaf"))).withColumn(
+        "block", F.pmod(F.xxhash64("point"), at_leaf(blocks, F.col("branch"))).cast("int")
+    )
+    asking = queries.mapInArrow(with_visits, f"point binary, vector array<{kind}>, branch int, block int, visits array<int>")
+    found = _searched(dealt, asking, k + 1)
     nearest = Window.partitionBy("point").orderBy(F.desc("score"), "id")
     answers = (
         found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
