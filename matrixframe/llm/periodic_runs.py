@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matrixframe.llm.batches import list_column, mix, powers, text_chunks
+from matrixframe.llm.batches import mix, powers, text_chunks
 
 #: A run has this many words at least.
 LEAST_WORDS = 12
 #: One set of tiles serves all periods below this; then each octave has its own.
 FIRST_OCTAVES = 128
 #: Tiles are solved together up to about so many words.
-WORDS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 17
 
 
 def _scales(words: int) -> Iterator[tuple[int, int]]:
@@ -39,29 +39,23 @@ def _scales(words: int) -> Iterator[tuple[int, int]]:
         low, high = high, 2 * high
 
 
-def _tiles(docs: DataFrame) -> DataFrame:
-    """Each text as tiles ``(text_key, low, high, start, words)``; ``words`` are numbers, equal for equal words."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("text_key")
-            for at, texts in text_chunks(batch.column("text")):
-                numbers = np.unique(texts.word_hashes(), return_inverse=True)[1].astype(np.int32)
-                bounds = texts.word_bounds().tolist()
-                found = []
-                for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                    if b - a >= LEAST_WORDS:
-                        for low, high in _scales(b - a):
-                            for start in range(0, b - a - 2 * low + 1, 4 * high):
-                                found.append((at + k, low, high, start, numbers[a + start : min(b, a + start + 6 * high)]))
-                if found:
-                    yield pa.record_batch(
-                        [keys.take(pa.array([f[0] for f in found], pa.int32())),
-                         *(pa.array([f[c] for f in found], pa.int32()) for c in (1, 2, 3)), list_column([f[4] for f in found], pa.int32())],
-                        ["text_key", "low", "high", "start", "words"],
-                    )
-
-    return docs.select("text_key", "text").mapInArrow(rows, "text_key binary, low int, high int, start int, words array<int>")
+def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[tuple[int, int, np.ndarray]]]]:
+    """The texts as tiles ``(row, start, words)``, some of one scale at a time; ``words`` are numbers, equal for equal words."""
+    for at, texts in text_chunks(batch.column("text")):
+        numbers = np.unique(texts.word_hashes(), return_inverse=True)[1].astype(np.int32)
+        bounds = texts.word_bounds()
+        sizes = np.diff(bounds)
+        for low, high in _scales(int(sizes.max())):
+            tiles, words = [], 0
+            for k in np.flatnonzero(sizes >= max(LEAST_WORDS, 2 * low)).tolist():
+                for start in range(0, int(sizes[k]) - 2 * low + 1, 4 * high):
+                    tiles.append((at + k, start, numbers[bounds[k] + start : min(bounds[k + 1], bounds[k] + start + 6 * high)]))
+                    words += len(tiles[-1][2])
+                    if words >= WORDS_AT_ONCE:
+                        yield low, high, tiles
+                        tiles, words = [], 0
+            if tiles:
+                yield low, high, tiles
 
 
 @lru_cache(maxsize=1 << 16)
@@ -140,30 +134,22 @@ def runs_in_tiles(words: np.ndarray, bounds: np.ndarray, low: int, high: int) ->
     return own[smallest], start[smallest], end[smallest], period[smallest]
 
 
-def _pieces(tiles: DataFrame) -> DataFrame:
+def _pieces(docs: DataFrame) -> DataFrame:
     """Pieces of runs ``(text_key, period, start, end)``, each tile for itself."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            low, high, first = (batch.column(c).to_numpy() for c in ("low", "high", "start"))
-            column = batch.column("words")
-            offsets, words = column.offsets.to_numpy(), column.values.to_numpy()
-            for scale in np.unique(low):
-                chosen = np.flatnonzero(low == scale)
-                sizes = offsets[chosen + 1] - offsets[chosen]
-                cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // WORDS_AT_ONCE)) + 1
-                for some in np.split(chosen, cuts):
-                    bounds = np.append(0, np.cumsum(offsets[some + 1] - offsets[some])).astype(np.int64)
-                    joined = np.concatenate([words[offsets[k] : offsets[k + 1]] for k in some])
-                    tile, start, end, period = runs_in_tiles(joined, bounds, int(scale), int(high[some[0]]))
-                    shift = first[some][tile] - bounds[tile]
-                    yield pa.record_batch(
-                        [batch.column("text_key").take(pa.array(some[tile])), pa.array(period, pa.int64()),
-                         pa.array(start + shift, pa.int64()), pa.array(end + shift, pa.int64())],
-                        ["text_key", "period", "start", "end"],
-                    )
-
-    return tiles.mapInArrow(rows, "text_key binary, period long, start long, end long")
+            for low, high, tiles in _tiles(batch):
+                row, first, words = zip(*tiles)
+                bounds = np.append(0, np.cumsum([len(w) for w in words]))
+                tile, start, end, period = runs_in_tiles(np.concatenate(words), bounds, low, high)
+                shift = np.array(first)[tile] - bounds[tile]
+                yield pa.record_batch(
+                    [batch.column("text_key").take(pa.array(np.array(row)[tile], pa.int32())), *(pa.array(c, pa.int64()) for c in (period, start + shift, end + shift))],
+                    ["text_key", "period", "start", "end"],
+                )
+
+    return docs.select("text_key", "text").mapInArrow(rows, "text_key binary, period long, start long, end long")
 
 
 def _stitched(pieces: DataFrame) -> DataFrame:
@@ -190,7 +176,7 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Copies have keys of their own, so that thousands of them do not meet in one task.
     key = F.unhex(F.md5(F.concat_ws(" ", F.col(id_col).cast("string"), text)))
     docs = docs.select(F.col(id_col).alias("id"), text.alias("text"), key.alias("text_key"))
-    runs = _stitched(_pieces(_tiles(docs)).distinct())
+    runs = _stitched(_pieces(docs).distinct())
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
