@@ -23,8 +23,6 @@ from matrixframe.session import stage_table
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LAST = chr(0x10FFFF)
-#: Forms have a multiple of their variants' counts, so a chain of 32 would need more words than there can be.
-DOUBLINGS = 5
 
 
 def word_counts(docs: DataFrame, min_chars: int = 6, min_count: int = 5, text_col: str = "text") -> DataFrame:
@@ -161,9 +159,11 @@ def spelling_variants(
                 F.when(F.col("follows"), F.col("best.form")).alias("form"), F.when(F.col("follows"), F.col("form_n")).alias("form_n")),
         "near-words",
     )
-    # Each pass doubles how far a word has followed the forms.
-    leads = words.where("form is not null").select("word", F.col("form").alias("root"))
-    for _ in range(DOUBLINGS):
+    # Each pass doubles how far words have followed the forms. These get more common at every step, so the chains are short.
+    leads, moved = words.where("form is not null").select("word", F.col("form").alias("root")), True
+    while moved:
         onward = leads.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        leads = stage_table(leads.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "word-roots")
+        further = leads.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+        further = stage_table(further, "word-roots")
+        leads, moved = further.drop("moved"), not further.where("moved").isEmpty()
     return words.join(leads, "word", "left").withColumn("root", F.coalesce("root", "word"))
