@@ -210,6 +210,8 @@ def similar_texts(
     )
     nodes = folded.where("node is not null").select("node", "n", "sketch", "brief")
     signed = folded.where("node is not null").select(F.explode(F.array_distinct("signatures")).alias("s"), "node")
+    if not folded.groupBy("node").count().where("count > 1 and node is not null").isEmpty():
+        signed = signed.distinct()  # else two texts with one id would cancel out below
     # Signatures that the same sets hold are one signature.
     shared = (
         signed.groupBy("s").agg(F.min("node").alias("a"), F.bit_xor(F.xxhash64("node")).alias("x"))

@@ -75,3 +75,14 @@ def test_one_shingle_links_to_two_at_half(spark):
     rows = [(1, "a b c"), (2, "a b c d"), (3, "x y z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {tuple(r) for r in ngram_join.similar_texts(docs, 3, 50).collect()} == all_pairs(rows, 3, 50) == {(1, 1, 1), (2, 2, 1), (3, 1, 3)}
+
+
+def test_links_to_an_id_with_two_texts(spark):
+    rows = []
+    for group in range(20):
+        base = [f"w{group}x{k}" for k in range(60)]
+        one, other = base.copy(), base.copy()
+        one[group], other[group + 1] = "changed", "altered"
+        rows += [(100 * group + 5, " ".join(base)), (100 * group + 7, " ".join(one)), (100 * group + 7, " ".join(other))]
+    found = ngram_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(100 * g + k, 100 * g + 5) for g in range(20) for k in (5, 7)}
