@@ -43,9 +43,9 @@ def _grown(name: str, n: int) -> np.ndarray:
     have = _powers[name]
     if len(have) < n:
         base = _STEP if name == "up" else pow(_STEP, -1, 1 << 64)
-        steps = np.full(max(n, CHUNK_BYTES), base, np.uint64)
-        steps[0] = 1
-        have = np.cumprod(steps)
+        have = np.full(max(n, min(2 * len(have), CHUNK_BYTES)), base, np.uint64)
+        have[0] = 1
+        np.cumprod(have, out=have)
         if n <= 4 * CHUNK_BYTES:
             _powers[name] = have
     return have
@@ -94,8 +94,10 @@ def _parse(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray, fold_case: b
     return Texts(data, offsets, row, start, end, sums, _grown("down", n + 1))
 
 
-def text_chunks(column: pa.Array, gaps: np.ndarray = BLANKS, fold_case: bool = False) -> Iterator[tuple[int, Texts]]:
-    """The texts of an Arrow string column, some at a time, with the row of the first one.
+def text_chunks(
+    column: pa.Array, gaps: np.ndarray = BLANKS, fold_case: bool = False, size: int = CHUNK_BYTES
+) -> Iterator[tuple[int, Texts]]:
+    """The texts of an Arrow string column, about ``size`` bytes at a time, with the row of the first one.
 
     Nulls count as empty texts. ``fold_case`` makes hashes ignore the case of A to Z.
     """
@@ -109,7 +111,7 @@ def text_chunks(column: pa.Array, gaps: np.ndarray = BLANKS, fold_case: bool = F
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     at = 0
     while at < len(column):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
         yield at, _parse(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], gaps, fold_case)
         at = to
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,10 @@ SLOTS = 1 << 18
 PREFIXES = (4, 5, 6, 7, 8)
 #: The model is fitted on about as many documents of each label, none longer than this.
 TRAINING_DOCUMENTS, TRAINING_CHARS = 1500, 20_000
+#: Of these, as many as have this many characters in total, and about so many words of them at a time.
+TRAINING_TOTAL, PART_WORDS = 12_000_000, 1 << 17
+#: Bytes of text parsed at once to fit the model, on the driver.
+TRAINING_CHUNK = 1 << 18
 #: Texts are alike if they share the least of their three-word runs in one of several orders.
 LEAST_RUN_SALTS = (0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0x3C6EF372FE94F82B)
 
@@ -97,8 +102,18 @@ def marginals(evidence: np.ndarray, first: np.ndarray, steps: np.ndarray) -> tup
     return odds / (1 + odds), np.divide(pairs, total, out=pairs, where=total > 0)
 
 
+def _parts(first: np.ndarray) -> list[slice]:
+    """Whole texts, some at a time, about ``PART_WORDS`` words each; ``first`` marks the first word of each text."""
+    starts = np.flatnonzero(first)
+    starts = starts[np.diff(starts // PART_WORDS, prepend=-1) != 0]
+    return [slice(a, b) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(first)])]
+
+
 def fit_words(slots: np.ndarray, first: np.ndarray, toxic: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and steps that make the labels of the words likeliest, by adaptive gradient steps."""
+    """Weights and steps that make the labels of the words likeliest, by adaptive gradient steps.
+
+    Each step adds up the slopes of some texts at a time, so memory does not follow the number of words.
+    """
     weights, steps = np.zeros(SLOTS), np.zeros((2, 2))
     first = first.copy()
     first[:1] = True
@@ -106,10 +121,13 @@ def fit_words(slots: np.ndarray, first: np.ndarray, toxic: np.ndarray, rounds: i
     follows = ~first
     np.add.at(seen, (toxic[:-1][follows[1:]].astype(int), toxic[1:][follows[1:]].astype(int)), 1)
     sums = [np.full_like(weights, 1e-8), np.full_like(steps, 1e-8)]
+    parts = _parts(first)
     for _ in range(rounds):
-        p, pairs = marginals(sum(weights[s] for s in slots.T), first, steps)
-        missing = toxic - p
-        slopes = [sum(np.bincount(s, missing, SLOTS) for s in slots.T) - 0.01 * weights, seen - pairs.sum(0) - 0.01 * steps]
+        slopes = [-0.01 * weights, seen - 0.01 * steps]
+        for part in parts:
+            p, pairs = marginals(sum(weights[s] for s in slots[part].T), first[part], steps)
+            slopes[0] += np.bincount(slots[part].ravel(), np.repeat(toxic[part] - p, slots.shape[1]), SLOTS)
+            slopes[1] -= pairs.sum(0)
         for value, slope, total in zip((weights, steps), slopes, sums):
             total += slope**2
             value += 0.5 * slope / np.sqrt(total)
@@ -119,10 +137,11 @@ def fit_words(slots: np.ndarray, first: np.ndarray, toxic: np.ndarray, rounds: i
 def _label_words(slots: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Words of toxic documents with a feature that these have clearly more often than clean ones."""
     counts = np.zeros((2, SLOTS))
-    for column in slots.T:
-        own = np.unique(row * np.int64(SLOTS) + column)
-        for label in (0, 1):
-            counts[label] += np.bincount(own[toxic[own // SLOTS] == label] % SLOTS, minlength=SLOTS)
+    for part in _parts(np.diff(row, prepend=-1) != 0):
+        for column in slots[part].T:
+            own = np.unique(row[part] * np.int64(SLOTS) + column)
+            for label in (0, 1):
+                counts[label] += np.bincount(own[toxic[own // SLOTS] == label] % SLOTS, minlength=SLOTS)
     total = np.bincount(toxic, minlength=2)
     clean, bad = (np.minimum(c, t) / t for c, t in zip(counts, total))
     both = (counts.sum(0) + 1) / total.sum()
@@ -142,7 +161,7 @@ def _unlike(texts: list[str]) -> np.ndarray:
     """The first of each group of similar texts: hundreds of copies would make any word of theirs look telling."""
     seen: set[int] = set()
     kept = []
-    for at, chunk in text_chunks(pa.array(texts, pa.large_string()), PUNCTUATION, fold_case=True):
+    for at, chunk in text_chunks(pa.array(texts, pa.large_string()), PUNCTUATION, fold_case=True, size=TRAINING_CHUNK):
         runs, bounds = window_hashes(chunk.word_hashes(), 3), chunk.word_bounds()
         for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
             own = runs[a : max(a + 1, b - 2)]
@@ -161,12 +180,14 @@ def fit(texts: list[str], toxic: np.ndarray, toxic_share: float) -> Tagger:
     if not len(toxic) or toxic.min() == toxic.max():
         # Nothing to tell them apart by, so nothing is called toxic.
         return Tagger(np.zeros(SLOTS), np.zeros((2, 2)), np.array([0, 0, 0, 0, min(prior, -1.0)]))
-    chunks = list(text_chunks(pa.array(texts, pa.large_string()), PUNCTUATION, fold_case=True))
-    slots = np.concatenate([features(t) for _, t in chunks])
-    row = np.concatenate([at + t.row for at, t in chunks])
+    # Only the slots stay; a parsed text takes many times as much memory.
+    words = [(features(t), at + t.row) for at, t in text_chunks(pa.array(texts, pa.large_string()), PUNCTUATION, fold_case=True, size=TRAINING_CHUNK)]
+    slots, row = (np.concatenate(c) for c in zip(*words))
+    del words
     first = np.diff(row, prepend=-1) != 0
     weights, steps = fit_words(slots, first, _label_words(slots, row, toxic))
-    x = _figures(marginals(weights[slots].sum(1), first, steps)[0], row, len(texts))
+    p = [marginals(weights[slots[part]].sum(1), first[part], steps)[0] for part in _parts(first)]
+    x = _figures(np.concatenate(p) if p else np.zeros(0), row, len(texts))
     summary = np.zeros(x.shape[1])
     for _ in range(50):  # Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ summary, -30, 30)))
@@ -218,8 +239,8 @@ def tag(docs: DataFrame, model: Tagger, id_col: str = "doc_id", text_col: str =
 def fit_documents(docs: DataFrame, labels: DataFrame) -> Tagger:
     """Fit on documents with labels ``(doc_id, toxic)``.
 
-    Of each label, about ``TRAINING_DOCUMENTS`` pseudorandom documents are used. The share of
-    toxic ones comes from all labels.
+    Of each label, about ``TRAINING_DOCUMENTS`` pseudorandom documents are used, up to ``TRAINING_TOTAL``
+    characters in all. The share of toxic ones comes from all labels.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
     counts = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
@@ -233,6 +254,10 @@ def fit_documents(docs: DataFrame, labels: DataFrame) -> Tagger:
         .join(labels, "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
         if chosen else None
     )
+    if sample:
+        order = np.random.default_rng(0).permutation(len(sample))
+        sizes = pc.utf8_length(sample.column("text")).to_numpy()
+        sample = sample.take(np.sort(order[np.cumsum(sizes[order]) <= TRAINING_TOTAL]))
     texts = sample.column("text").to_pylist() if sample else []
     marks = sample.column("toxic").to_numpy().astype(np.int64) if sample else np.zeros(0, np.int64)
     return fit(texts, marks, (toxic + 0.5) / (n + 1))
