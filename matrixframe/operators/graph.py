@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from matrixframe.operators.components import connected_components
 from matrixframe.operators.grid import index_range
 from matrixframe.operators.products import DEFAULT_WORK_BUDGET, inner_join_spread
 from matrixframe.session import stage_table
@@ -161,6 +162,40 @@ def shallow_verdict(
     )
 
 
+def critical_edges(adj: DataFrame, keys: list[str], work_budget: int = DEFAULT_WORK_BUDGET) -> DataFrame:
+    """``(keys, i, j, lost_pairs)``: for each edge, how many pairs have no walk of one or two edges without it.
+
+    A pair's routes are its direct edge and the walks over a third vertex; no two of them have an edge in common. (A walk
+    that stays at either end for one step needs the direct edge as well.) So a pair depends on an edge only if it has a single route, and then on each
+    edge of that route. Routes are counted for all pairs at once instead of leaving out one edge after the other.
+    """
+    edges = stage_table(adj.select(*keys, "i", "j"), "graph-edges")
+    plain = edges.where("i <> j")
+    over = inner_join_spread(
+        plain.withColumnRenamed("j", "k"), plain.withColumnRenamed("i", "k"), keys, ["i"], ["j"], work_budget
+    ).where("i <> j").select(*keys, "i", "j", "k")
+    routes = plain.withColumn("k", F.lit(None).cast("bigint")).unionByName(over)
+    single = routes.groupBy(*keys, "i", "j").agg(F.count(F.lit(1)).alias("routes"), F.max("k").alias("k")).where("routes = 1")
+    edge = lambda i, j: F.struct(F.col(i).alias("i"), F.col(j).alias("j"))
+    used = F.when(F.col("k").isNull(), F.array(edge("i", "j"))).otherwise(F.array(edge("i", "k"), edge("k", "j")))
+    lost = single.select(*keys, F.explode(used).alias("e")).groupBy(*keys, "e.i", "e.j").agg(F.count(F.lit(1)).alias("lost_pairs"))
+    return edges.join(lost, [*keys, "i", "j"], "left").select(*keys, "i", "j", F.coalesce("lost_pairs", F.lit(0)).cast("bigint").alias("lost_pairs"))
+
+
+def weak_components(adj: DataFrame, vertices: DataFrame, keys: list[str]) -> DataFrame:
+    """``(keys, i, component)``: the smallest vertex that each vertex is joined to, edges taken either way.
+
+    Vertices without edges, or with only a self-loop, are their own component.
+    """
+    vertex = lambda end: F.struct(*keys, F.col(end).cast("bigint").alias("i"))
+    found = connected_components(adj.select(vertex("i").alias("a"), vertex("j").alias("b"))).select(
+        "vertex.*", F.col("component.i").alias("component")
+    )
+    return index_range(vertices.select(*keys, "n"), "n", "i").join(found, [*keys, "i"], "left").select(
+        *keys, "i", F.coalesce("component", "i").alias("component")
+    )
+
+
 def reach_coverage(
     adj: DataFrame, vertices: DataFrame, keys: list[str], work_budget: int = DEFAULT_WORK_BUDGET
 ) -> DataFrame:

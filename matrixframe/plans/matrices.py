@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matrixframe.operators import blocks, products, stats
+from matrixframe.operators import blocks, lowrank, products, stats
 from matrixframe.operators import cells as cell_ops
 from matrixframe.sources.tables import matrix_catalog, read_table
 
@@ -193,6 +193,11 @@ def approx_distinct_indices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def low_rank_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten factors for each row and column of every typed matrix, whose products come close to its cells."""
+    return lowrank.low_rank_factors(current_cells(spark, folder), KEYS)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above.
 CURRENT_CELLS_CTE = """
 current AS (
