@@ -5,6 +5,10 @@ run is left unchanged. Seeds are dealt to buckets by their hash, packed to a few
 bytes each, and each is matched with its first occurrence (the smallest document id), so a passage that
 thousands of documents hold gives one match for each of them, not one for each pair.
 
+The first text with a seed need not be one with the whole passage: a common line may stand in it in other surroundings. So
+seeds that lead to no passage are matched once more, with the first text that has the same seed and the same least hash of the
+word pairs around it, in several orders of hashes.
+
 The matches of a text with an earlier one are chained in the order in which both
 have them, at a cost for gaps, with a Fenwick tree of best prefixes. Chains, also those of
 one match, are then aligned word by word on the texts themselves.
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matrixframe.llm.batches import list_column, text_chunks, window_hashes
+from matrixframe.llm.batches import list_column, mix, text_chunks, window_hashes
 from matrixframe.llm.text import words_with_gaps
 from matrixframe.session import stage_table
 from matrixframe.sources.tables import read_table
@@ -27,6 +31,11 @@ from matrixframe.sources.tables import read_table
 SEED_WORDS = 8
 #: A bucket of seeds is for so many characters of text; there are this many buckets at least.
 BUCKET_CHARS, LEAST_BUCKETS = 12_000_000, 64
+#: Word pairs so far before and behind a seed are its surroundings; their least hash is taken in these orders.
+AROUND = 20
+ORDERS = (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0, 0x082EFA98EC4E6C89)
+#: Seeds whose surroundings are looked at together.
+SEEDS_AT_ONCE = 1 << 15
 #: What a match adds to a chain's score, and what a word between two matches costs.
 MATCH_GAIN, GAP_COST = 8.0, 0.5
 #: A chain ends where more words than this lie between two matches.
@@ -53,8 +62,28 @@ def _from_planes(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _dealt(runs: np.ndarray, own: np.ndarray, place: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Seeds by bucket, packed: five bytes of each hash, and where the seeds stand."""
+    bucket = ((runs >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
+    order = np.argsort(bucket, kind="stable")
+    bucket, own, place = bucket[order], own[order], place[order].astype(np.int32)
+    hashes = runs[order].view(np.uint8).reshape(-1, 8)[:, :5]
+    cuts = [*np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + 1)).tolist(), len(bucket)]
+    parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+    return pa.record_batch(
+        [pa.array([int(bucket[p.start]) for p in parts], pa.int32()),
+         pa.array([hashes[p].tobytes() for p in parts], pa.binary()),
+         pa.array([_planes(np.diff(own[p], prepend=0)) for p in parts], pa.binary()),
+         pa.array([_planes(place[p]) for p in parts], pa.binary())],
+        ["bucket", "hashes", "ids", "places"],
+    )
+
+
+_PACKED = "bucket int, hashes binary, ids binary, places binary"
+
+
 def _seeds(docs: DataFrame, buckets: int) -> DataFrame:
-    """All seeds, packed: for each bucket and some texts, five bytes of each hash, and where the seeds stand."""
+    """All seeds, packed for each bucket and some texts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,28 +93,55 @@ def _seeds(docs: DataFrame, buckets: int) -> DataFrame:
                 runs = window_hashes(texts.word_hashes(), SEED_WORDS)
                 row = texts.row[: len(runs)]
                 whole = np.flatnonzero(np.arange(len(runs)) + SEED_WORDS <= bounds[row + 1])
-                bucket = ((runs[whole] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
-                order = np.argsort(bucket, kind="stable")
-                whole, bucket = whole[order], bucket[order]
-                hashes = runs[whole].view(np.uint8).reshape(-1, 8)[:, :5]
-                own, place = ids[at + row[whole]], (whole - bounds[row[whole]]).astype(np.int32)
-                cuts = [*np.flatnonzero(np.diff(bucket, prepend=bucket[:1] + 1)).tolist(), len(bucket)]
-                parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
-                yield pa.record_batch(
-                    [pa.array([int(bucket[p.start]) for p in parts], pa.int32()),
-                     pa.array([hashes[p].tobytes() for p in parts], pa.binary()),
-                     pa.array([_planes(np.diff(own[p], prepend=0)) for p in parts], pa.binary()),
-                     pa.array([_planes(place[p]) for p in parts], pa.binary())],
-                    ["bucket", "hashes", "ids", "places"],
-                )
+                yield _dealt(runs[whole], ids[at + row[whole]], whole - bounds[row[whole]], buckets)
+
+    return docs.mapInArrow(rows, _PACKED)
 
-    return docs.mapInArrow(rows, "bucket int, hashes binary, ids binary, places binary")
+
+def surroundings(pairs: np.ndarray, at: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The least hashes of the word pairs around seeds, one column for each of ``ORDERS``.
+
+    ``pairs`` are hashes of all word pairs in a row, and seed k stands at ``at[k]`` in the text of the words from ``start[k]`` to ``end[k]``.
+    """
+    steps = np.array([*range(-AROUND, -1), *range(SEED_WORDS, SEED_WORDS + AROUND - 1)])
+    found = np.empty((len(at), len(ORDERS)), np.uint64)
+    for a in range(0, len(at), SEEDS_AT_ONCE):
+        part = slice(a, a + SEEDS_AT_ONCE)
+        places = at[part, None] + steps
+        inside = (places >= start[part, None]) & (places + 2 <= end[part, None])
+        around = pairs[np.where(inside, places, 0)]
+        for c, salt in enumerate(ORDERS):
+            found[part, c] = np.where(inside, around ^ np.uint64(salt), np.uint64(2**64 - 1)).min(1)
+    return found
+
+
+def _seeds_in_place(docs: DataFrame, buckets: int) -> DataFrame:
+    """The seeds at ``places`` of each text together with their surroundings, packed like all seeds."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, places = batch.column("id").to_numpy(zero_copy_only=False), batch.column("places")
+            for at, texts in text_chunks(batch.column("text"), fold_case=True):
+                words, bounds = texts.word_hashes(), texts.word_bounds()
+                own = places.slice(at, len(bounds) - 1)
+                row, place = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy()), own.flatten().to_numpy()
+                # Of repeated ids, each text has the places of all.
+                real = place + SEED_WORDS <= np.diff(bounds)[row]
+                row, place = row[real], place[real]
+                if len(row):
+                    start = bounds[row]
+                    around = surroundings(window_hashes(words, 2), start + place, start, bounds[row + 1])
+                    runs = window_hashes(words, SEED_WORDS)[start + place]
+                    for c in range(len(ORDERS)):
+                        yield _dealt(mix(runs + mix(around[:, c] + np.uint64(c))), ids[at + row], place, buckets)
+
+    return docs.mapInArrow(rows, _PACKED)
 
 
 def _repeated(packed: DataFrame) -> DataFrame:
-    """Each seed that an earlier text has as well: ``(seed, id, x, rank, other, y)``.
+    """Each seed that several texts have: ``(id, x, other, y)``.
 
-    ``other`` is the first text with the seed and ``y`` its first place there; ``rank`` counts the texts before this one.
+    ``other`` is the first text with the seed, which has rows as well, and ``y`` the first place there.
     """
 
     def match(table: pa.Table) -> pa.Table:
@@ -102,19 +158,13 @@ def _repeated(packed: DataFrame) -> DataFrame:
         order = order[np.lexsort((places[order], ids[order], hashes[order]))]
         hashes, ids, places = hashes[order], ids[order], places[order]
         new = np.append(True, np.diff(hashes) != 0)[: len(order)]
-        text = np.cumsum(new | np.append(True, np.diff(ids) != 0)[: len(order)])
         first = np.flatnonzero(new)
         seed = np.cumsum(new) - 1
-        rank = text - text[first][seed]
-        later = np.flatnonzero(rank)
-        origin = first[seed[later]]
-        bucket = table.column("bucket")[0].as_py()
-        return pa.table({
-            "seed": pa.array(seed[later] + (bucket << 32), pa.int64()), "id": ids[later], "x": places[later],
-            "rank": pa.array(rank[later], pa.int32()), "other": ids[origin], "y": places[origin],
-        })
+        shared = (np.maximum.reduceat(ids, first) > ids[first])[seed] if len(first) else new
+        origin = first[seed[shared]]
+        return pa.table({"id": ids[shared], "x": places[shared], "other": ids[origin], "y": places[origin]})
 
-    return packed.groupBy("bucket").applyInArrow(match, "seed long, id long, x int, rank int, other long, y int")
+    return packed.groupBy("bucket").applyInArrow(match, "id long, x int, other long, y int")
 
 
 def chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
@@ -311,18 +361,14 @@ def _joined(stretches: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _by_text(passages: DataFrame) -> DataFrame:
-    return passages.groupBy("id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("found"))
-
-
-def _next_matches(seeds: DataFrame, found: DataFrame, rank: int) -> DataFrame:
-    """Matches of the seeds outside the passages ``found`` with the text that has so many earlier ones before it."""
-    left = (
-        seeds.where(F.col("rank") > rank).select("seed", "id", "x").join(_by_text(found), "id", "left")
-        .where("found is null or not exists(found, f -> x between f.first_word and f.last_word)").drop("found")
+def _open_places(seeds: DataFrame, found: DataFrame) -> DataFrame:
+    """For each text, where its seeds outside the passages ``found`` stand: ``(id, places)``."""
+    passages = found.groupBy("id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("found"))
+    inside = F.exists("found", lambda f: F.col("x").between(f["first_word"], f["last_word"]))
+    return (
+        seeds.select("id", "x").join(passages, "id", "left").where(F.col("found").isNull() | ~inside)
+        .groupBy("id").agg(F.collect_set("x").alias("places"))
     )
-    origin = seeds.where(F.col("rank") == rank).groupBy("seed").agg(F.min("id").alias("other"), F.min("x").alias("y"))
-    return left.join(origin, "seed").select("id", "other", "y", "x")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -334,21 +380,19 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     null texts and texts shorter than a seed have no passages. Of repeated ids, each text counts, and
     equal rows give one result.
 
-    Each seed is first matched with the first text that has it. Seeds that lie in no passage then
-    are matched with the second one, the third one and so on, until a step finds no new passage.
-    So ``match_doc_ids`` need not list all texts that have a passage.
+    Each seed is matched with the first text that has it, and once more with the first one that has it in the same surroundings if that
+    led to no passage. So ``match_doc_ids`` need not list all texts that have a passage.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    seeds = stage_table(_repeated(_seeds(docs, LEAST_BUCKETS + size // BUCKET_CHARS)), "repeated-seeds")
-    stretches = _stretches(docs, seeds.select("id", "other", "y", "x"))
-    found, rank, new = stage_table(_joined(stretches, min_words), "passages"), 0, True
-    while new:
-        rank, before = rank + 1, _by_text(found)
-        stretches = stretches.unionByName(_stretches(docs, _next_matches(seeds, found, rank)))
-        found = stage_table(_joined(stretches, min_words), "passages")
-        apart = "found is null or not exists(found, f -> f.first_word <= last_word and f.last_word >= first_word)"
-        new = not found.join(before, "id", "left").where(apart).isEmpty()
+    buckets = LEAST_BUCKETS + size // BUCKET_CHARS
+    matches = lambda seeds: seeds.where("id <> other").select("id", "other", "y", "x")
+    seeds = stage_table(_repeated(_seeds(docs, buckets)), "repeated-seeds")
+    stretches = _stretches(docs, matches(seeds))
+    left = _open_places(seeds, _joined(stretches, min_words))
+    again = _repeated(_seeds_in_place(docs.join(left, "id"), buckets))
+    more = _stretches(docs, matches(again).distinct())
+    found = _joined(stretches.unionByName(more).distinct(), min_words)
     return found.withColumnRenamed("id", id_col)
 
 

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
 from matrixframe.llm import passages
 
@@ -107,16 +108,34 @@ def test_finds_edited_passages(spark):
     assert len(set(at_random) & set(found)) >= 98
 
 
-def test_looks_beyond_the_first_text_with_the_same_words(spark):
+@pytest.mark.parametrize("earlier", [1, 2, 49])
+def test_looks_beyond_the_first_texts_with_the_same_words(spark, earlier):
     rng = random.Random(9)
-    line, passage = words(rng, 9), words(rng, 60)
-    other = ["changed" if k % 7 == 0 else w for k, w in enumerate(passage)]
-    passage[28:37] = other[28:37] = line  # the only words in a row that stay, and two earlier texts have them
-    new = words(rng, 60)
-    texts = {1: words(rng, 40) + line + words(rng, 40), 2: words(rng, 30) + passage, 3: other + words(rng, 30), 4: new, 5: words(rng, 9) + new}
+    texts, expected = {}, {}
+    for case in range(20):
+        at, line, passage = 1000 * case, words(rng, passages.SEED_WORDS), words(rng, 60)
+        other = ["changed" if k % 7 == 6 else w for k, w in enumerate(passage)]
+        passage[28:36] = other[28:36] = line  # the only seed that both have, and all earlier texts have it
+        other[27] = other[36] = "changed"
+        runs = lambda t: {tuple(t[k : k + passages.SEED_WORDS]) for k in range(len(t) - passages.SEED_WORDS + 1)}
+        assert runs(passage) & runs(other) == {tuple(line)}
+        texts |= {at + k: words(rng, 40) + line + words(rng, 40) for k in range(earlier)}
+        texts |= {at + 900: words(rng, 30) + passage, at + 901: other + words(rng, 30)}
+        expected[at + 901] = [at + 900]
     docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in texts.items()], SCHEMA)
     found = {r.doc_id: r.match_doc_ids for r in passages.repeated_passages(docs).collect()}
-    assert found == {3: [2], 5: [4]}
+    assert found.items() <= expected.items() and len(found) >= 18
+
+
+def test_surroundings_stay_inside_the_text():
+    rng = np.random.default_rng(2)
+    pairs = rng.integers(0, 2**63, 300).astype(np.uint64)
+    at, start, end = np.array([0, 50, 130, 292]), np.array([0, 45, 100, 290]), np.array([8, 90, 290, 300])
+    found = passages.surroundings(pairs, at, start, end)
+    for k, (p, a, b) in enumerate(zip(at, start, end)):
+        near = [q for q in range(a, b - 1) if p - passages.AROUND <= q <= p - 2 or p + 8 <= q < p + 8 + passages.AROUND - 1]
+        for c, salt in enumerate(passages.ORDERS):
+            assert found[k, c] == min((int(pairs[q]) ^ salt for q in near), default=2**64 - 1)
 
 
 def test_words_under_several_matches_count_once():
