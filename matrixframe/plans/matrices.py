@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matrixframe.operators import blocks, lowrank, products, stats
+from matrixframe.operators import blocks, history, lowrank, products, stats
 from matrixframe.operators import cells as cell_ops
 from matrixframe.sources.tables import matrix_catalog, read_table
 
@@ -198,6 +198,19 @@ def low_rank_factors(spark: SparkSession, folder: str) -> DataFrame:
     return lowrank.low_rank_factors(current_cells(spark, folder), KEYS)
 
 
+def independent_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks into which each typed matrix falls apart, renumbered so that each can be solved alone."""
+    return blocks.independent_blocks(current_cells(spark, folder), KEYS)
+
+
+def matrix_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes, cells and norm of every typed matrix at the end of each day, by the time of writing at the source."""
+    log = read_table(spark, folder, "cells")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / 86_400).cast("int"))  # in UTC, whatever the session's time zone
+    writes = cell_ops.valid_writes(log.select("dataset_id", "i", "j", "v", "seq", day.alias("day")), matrix_catalog(spark, folder))
+    return history.daily_states(writes, KEYS)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above.
 CURRENT_CELLS_CTE = """
 current AS (
@@ -211,6 +224,20 @@ shapes AS (
   SELECT dataset_id, n_rows, n_cols FROM datasets WHERE kind = 'matrix' AND location = 'cells')
 """
 
+MATRIX_HISTORY_SQL = """
+WITH w AS (
+  SELECT DISTINCT c.dataset_id, c.i, c.j, c.v, c.seq, CAST(c.written_at AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM cells c JOIN datasets d ON c.dataset_id = d.dataset_id AND d.kind = 'matrix'
+  WHERE c.v IS NOT NULL AND c.i - d.index_base >= 0 AND c.i - d.index_base < d.n_rows
+    AND c.j - d.index_base >= 0 AND c.j - d.index_base < d.n_cols),
+days AS (SELECT dataset_id, day, count(DISTINCT seq) AS writes FROM w GROUP BY 1, 2),
+state AS (
+  SELECT d.dataset_id, d.day, d.writes, arg_max(w.v, w.seq) AS v
+  FROM days d JOIN w ON d.dataset_id = w.dataset_id AND w.day <= d.day GROUP BY 1, 2, 3, w.i, w.j)
+SELECT dataset_id, day, CAST(writes AS BIGINT) AS writes, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(*) FILTER (WHERE v <> 0) AS BIGINT) AS nonzero, sqrt(sum(v * v)) AS norm
+FROM state GROUP BY 1, 2, 3"""
+
 DROP_ZEROS_SQL = f"WITH {CURRENT_CELLS_CTE} SELECT dataset_id, i, j, v FROM current WHERE v <> 0"
 
 MATRIX_ROW_SQL = f"""WITH {CURRENT_CELLS_CTE}

@@ -71,7 +71,7 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
 
 def _norm(value):
     if hasattr(value, "isoformat"):
-        return value.replace(tzinfo=None).isoformat()
+        return (value.replace(tzinfo=None) if hasattr(value, "tzinfo") else value).isoformat()
     if isinstance(value, float) and value == 0:
         return 0.0
     return value
