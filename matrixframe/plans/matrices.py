@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matrixframe.operators import blocks, history, lowrank, products, stats
+from matrixframe.operators import blocks, history, lowrank, products, similarity, stats
 from matrixframe.operators import cells as cell_ops
 from matrixframe.sources.tables import matrix_catalog, read_table
 
@@ -122,6 +122,11 @@ def gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return products.gram(current_cells(spark, folder), KEYS)
 
 
+def similar_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten columns most similar to each column of every typed matrix, as for lists of related items."""
+    return similarity.similar_columns(current_cells(spark, folder), KEYS)
+
+
 def square_matrices(spark: SparkSession, folder: str) -> DataFrame:
     return cell_matrices(spark, folder).where(F.col("n_rows") == F.col("n_cols")).select("dataset_id", "n_rows", "n_cols")
 
