@@ -144,33 +144,19 @@ def join_size(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-# Sketch size of the product-size estimate; rows of the product with fewer
-# distinct columns are counted exactly.
-SKETCH_SIZE = 256
+# Sketches of 2 ** SKETCH_BITS counters miss by 1.6 % on average, so 10 % is over six times that.
+SKETCH_BITS = 12
 
 
-def product_cells_estimate(a: DataFrame, b: DataFrame, keys: list[str], k: int = SKETCH_SIZE) -> DataFrame:
+def product_cells_estimate(a: DataFrame, b: DataFrame, keys: list[str], bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated number of cells of ``A.B`` per key, without forming the product.
 
-    Every column ``j`` gets a pseudo-random rank in ``[0, 1)``. Each row of B
-    keeps its ``k`` smallest column ranks; each row ``i`` of the product
-    merges the sketches of the B rows its cells select and keeps the ``k``
-    smallest distinct ranks. A row with fewer than ``k`` ranks is counted
-    exactly; otherwise its size is estimated as ``(k - 1) / r_k``
-    (bottom-k distinct-count estimator). Work is at most ``nnz(A) * k``.
-    Cancellation to exact zero is not modelled.
+    Each row of B becomes a sketch of its columns, of a few kilobytes at most however long it is. A row of the
+    product has the columns of all B rows that its cells select, so its size comes from their merged sketches. Work
+    is one merge for each cell of A. All rows share the hashes of columns, so their errors do not
+    cancel out; short rows are counted almost exactly. Cancellation to exact zero is not modelled.
     """
-    from pyspark.sql.window import Window
-
-    scale = float(1 << 53)
-    rank = (F.pmod(F.xxhash64(F.col("j"), F.lit("column-rank")), F.lit(1 << 53)) / F.lit(scale)).alias("r")
-    b_ranks = drop_zeros(b).select(*keys, F.col("i").alias("k"), rank)
-    by_rank = Window.partitionBy(*keys, "k").orderBy("r")
-    b_sketch = b_ranks.withColumn("__n", F.row_number().over(by_rank)).where(F.col("__n") <= k).drop("__n")
-    a_rows = drop_zeros(a).select(*keys, "i", F.col("j").alias("k"))
-    candidates = a_rows.join(b_sketch, [*keys, "k"]).select(*keys, "i", "r").distinct()
-    row_rank = Window.partitionBy(*keys, "i").orderBy("r")
-    kept = candidates.withColumn("__n", F.row_number().over(row_rank)).where(F.col("__n") <= k)
-    per_row = kept.groupBy(*keys, "i").agg(F.count(F.lit(1)).alias("__c"), F.max("r").alias("__rk"))
-    estimate = F.when(F.col("__c") < k, F.col("__c").cast("double")).otherwise(F.lit(float(k - 1)) / F.col("__rk"))
-    return per_row.groupBy(*keys).agg(F.sum(estimate).alias("est_cells"))
+    b_rows = drop_zeros(b).groupBy(*keys, F.col("i").alias("k")).agg(F.hll_sketch_agg("j", bits).alias("columns"))
+    a_cells = drop_zeros(a).select(*keys, "i", F.col("j").alias("k"))
+    rows = a_cells.join(b_rows, [*keys, "k"]).groupBy(*keys, "i").agg(F.hll_union_agg("columns").alias("columns"))
+    return rows.groupBy(*keys).agg(F.sum(F.hll_sketch_estimate("columns")).cast("double").alias("est_cells"))

@@ -39,12 +39,17 @@ def graph_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def text_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of raw lines, read with its declared schema."""
+    return read_table(spark, folder, name, text_src.LINE_SCHEMA)
+
+
 def shaped_matrix_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return text_src.shaped_lines(read_table(spark, folder, "matrix_lines"), matrix_files(spark, folder))
+    return text_src.shaped_lines(text_lines(spark, folder, "matrix_lines"), matrix_files(spark, folder))
 
 
 def shaped_graph_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return text_src.shaped_lines(read_table(spark, folder, "matrix_lines"), graph_files(spark, folder))
+    return text_src.shaped_lines(text_lines(spark, folder, "matrix_lines"), graph_files(spark, folder))
 
 
 def text_matrix_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +103,7 @@ def vector_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def vector_elements(spark: SparkSession, folder: str) -> DataFrame:
     """Elements of every vector file ``(dataset_id, i, v, valid)``, not published."""
-    lines = read_table(spark, folder, "vector_lines").join(vector_files(spark, folder), "dataset_id", "left_semi")
+    lines = text_lines(spark, folder, "vector_lines").join(vector_files(spark, folder), "dataset_id", "left_semi")
     return text_src.parse_vector_lines(lines)
 
 
@@ -111,6 +116,17 @@ def ingest_vector_text(spark: SparkSession, folder: str, out: str | None = None)
     return written.select("dataset_id", "i", "v", "valid")
 
 
+def vector_norms(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, invalid elements, non-zero count and 2-norm of every vector of the catalog, to check operands of products."""
+    found = vector_elements(spark, folder).groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("length"),
+        F.count_if(~F.col("valid")).alias("invalid"),
+        F.count_if(F.col("v") != 0).alias("nonzero"),
+        F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"),
+    )
+    return vector_files(spark, folder).join(found, "dataset_id", "left").na.fill(0, ["length", "invalid", "nonzero", "norm"])
+
+
 def matrix_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Shape implied by each matrix's largest indices, against its declared shape."""
     matrices = catalog(spark, folder).where(F.col("kind") == "matrix").select(
@@ -123,7 +139,7 @@ def matrix_shape(spark: SparkSession, folder: str) -> DataFrame:
         .select("dataset_id", (F.col("i") - F.col("index_base")).alias("i"), (F.col("j") - F.col("index_base")).alias("j"))
     )
     parsed = text_src.parse_coordinate_lines(
-        read_table(spark, folder, "matrix_lines").join(
+        text_lines(spark, folder, "matrix_lines").join(
             matrices.where(F.col("location") == "matrix_lines").select("dataset_id", "index_base"), "dataset_id"
         )
     )
@@ -259,6 +275,11 @@ x AS (SELECT dataset_id, i,
                   THEN try_cast(tok AS DOUBLE) END AS v FROM e)
 SELECT dataset_id, i, v, v IS NOT NULL AS valid FROM x"""
 
+VECTOR_NORMS_SQL = f"""WITH elements AS ({INGEST_VECTOR_TEXT_SQL})
+SELECT d.dataset_id, count(e.i) AS length, count(*) FILTER (WHERE NOT e.valid) AS invalid,
+       count(*) FILTER (WHERE e.v <> 0) AS nonzero, coalesce(sqrt(sum(e.v * e.v)), 0) AS norm
+FROM datasets d LEFT JOIN elements e USING (dataset_id) WHERE d.kind = 'vector' GROUP BY 1"""
+
 MATRIX_SHAPE_SQL = f"""WITH {_lines_cte(_MATRIX_FILES)},
 m AS (SELECT dataset_id, location, n_rows, n_cols, index_base FROM datasets WHERE kind = 'matrix'),
 entries AS (

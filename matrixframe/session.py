@@ -117,6 +117,15 @@ def folder_state(spark: SparkSession, path: str) -> str:
     return "\n".join(sorted(found))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int, int]]:
+    """Name, path, size and time of change (in milliseconds) of the files that lie directly in a folder."""
+    fs, p = _fs_path(spark, path)
+    return [
+        (status.getPath().getName(), status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in fs.listStatus(p) if status.isFile()
+    ]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (replacing one that exists)."""
     fs, p = _fs_path(spark, path)

@@ -14,7 +14,7 @@ rule names the line's reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -34,35 +34,38 @@ LINE_SCHEMA = StructType(
 )
 
 
-def read_text_lines(spark: SparkSession, path: str, dataset_id: int) -> DataFrame:
-    """Lines of text files as ``(dataset_id, line_no, line)``, numbered from 0.
+def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of text files as ``(file, line_no, line)``, numbered from 0 in each file; only a newline ends a line.
 
-    Line numbers are exact across splits and files: each line is numbered
-    inside its (file, split) by its position, and each split is offset by the
-    number of lines in the splits before it. Only the per-split counts, one
-    row per split, are combined by a window.
+    Line numbers are exact across splits: each line is numbered inside its split by its position,
+    and each split is offset by the number of lines in the file's splits before it.
     """
-    from pyspark.sql.window import Window
-
     raw = (
-        spark.read.text(path)
+        spark.read.text(paths, lineSep="\n")
         .select(
             F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("__file"),
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("__start"),
         )
         .withColumn("__id", F.monotonically_increasing_id())
     )
-    in_split = raw.withColumn(
-        "__pos", F.row_number().over(Window.partitionBy("__file", "__start").orderBy("__id")) - 1
+    in_split = raw.withColumn("__pos", F.row_number().over(Window.partitionBy("file", "__start").orderBy("__id")) - 1)
+    counts = raw.groupBy("file", "__start").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("file").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("file", "__start", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    return in_split.join(offsets, ["file", "__start"]).select(
+        "file", (F.col("__offset") + F.col("__pos")).cast("bigint").alias("line_no"), "line"
     )
-    counts = raw.groupBy("__file", "__start").agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.orderBy("__file", "__start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__file", "__start", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
-    return in_split.join(offsets, ["__file", "__start"]).select(
-        F.lit(dataset_id).cast("bigint").alias("dataset_id"),
-        (F.col("__offset") + F.col("__pos")).cast("bigint").alias("line_no"),
-        "line",
+
+
+def read_text_lines(spark: SparkSession, path: str, dataset_id: int) -> DataFrame:
+    """Lines of one dataset's text files as ``(dataset_id, line_no, line)``, numbered from 0 through all files in name order."""
+    lines = read_numbered_lines(spark, path)
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    counts = lines.groupBy("file").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    return lines.join(offsets, "file").select(
+        F.lit(dataset_id).cast("bigint").alias("dataset_id"), (F.col("__offset") + F.col("line_no")).alias("line_no"), "line"
     )
 
 
@@ -144,12 +147,12 @@ def text_shapes(shaped: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def parse_vector_lines(lines: DataFrame) -> DataFrame:
+def parse_vector_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Vector elements: index = line position, value = the second single-space token.
 
     Trailing ``]`` and ``)`` characters are removed from the token; the first
     token is ignored. ``v`` is null and ``valid`` false when the rest is not a
-    finite decimal number, also for lines with fewer than two tokens.
+    finite decimal number, also for lines with fewer than two tokens. ``keep_line`` adds the line itself.
     """
     token = F.get(F.split(strip_one_cr(F.col("line")), " "), 1)
     value = decimal_value(F.regexp_replace(token, r"[\])]+$", ""))
@@ -158,4 +161,5 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
         F.col("line_no").alias("i"),
         value.alias("v"),
         F.coalesce(value.isNotNull(), F.lit(False)).alias("valid"),
+        *(["line"] if keep_line else []),
     )

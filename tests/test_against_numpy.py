@@ -124,6 +124,14 @@ def test_product_size_estimate_and_norm(spark):
     assert est == pytest.approx(true_cells, rel=0.1)
 
 
+@pytest.mark.parametrize("width", [845, 1140, 3000, 20000])
+def test_product_size_estimate_of_full_rows(spark, width):
+    a = spark.range(6).selectExpr("0L as dataset_id", "id div 3 as i", "id % 3 as j", "1.0D as v")
+    b = spark.range(3 * width).selectExpr("0L as dataset_id", f"id div {width} as i", f"id % {width} as j", "2.0D as v")
+    found = products.product_cells_estimate(a, b, ["dataset_id"]).first().est_cells
+    assert found == pytest.approx(2 * width, rel=0.06)
+
+
 def bfs_distances(n, edges):
     out = collections.defaultdict(set)
     for s, d in edges:

@@ -45,6 +45,8 @@ CASES = [
     (text.quarantine_matrix_lines, text.QUARANTINE_MATRIX_LINES_SQL),
     (text.ingest_edge_text, text.INGEST_EDGE_TEXT_SQL),
     (text.ingest_vector_text, text.INGEST_VECTOR_TEXT_SQL),
+    (text.vector_norms, text.VECTOR_NORMS_SQL),
+    (quality.matrix_transpose_text, quality.MATRIX_TRANSPOSE_TEXT_SQL),
     (text.matrix_shape, text.MATRIX_SHAPE_SQL),
     (text.tile_scan_report, text.TILE_SCAN_REPORT_SQL),
     (text.shallow_graph_job, text.SHALLOW_GRAPH_JOB_SQL),

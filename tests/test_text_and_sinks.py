@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from matrixframe.plans import quality
 from matrixframe.sources import sinks
 from matrixframe.sources import text as text_src
 
@@ -118,3 +119,28 @@ def test_matrix_and_vector_text_round_trip(spark):
     assert [r.line for r in lines.orderBy("line_no").collect()] == ["(0, -1.0)", "(1, 2.5)", "(2, 0.0)"]
     parsed = text_src.parse_vector_lines(lines)
     assert sorted((r.i, r.v) for r in parsed.collect()) == [(0, -1.0), (1, 2.5), (2, 0.0)]
+
+
+def test_written_matrices_and_transposes_read_back(spark, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    kinds = "dataset_id long, kind string, location string, n_rows long, n_cols long, index_base int"
+    datasets = [(4, "matrix", "cells", 2, 12, 1), (6, "matrix", "cells", 3, 5, 0), (9, "graph", "edges", 3, 3, 0)]
+    spark.createDataFrame(datasets, kinds).write.parquet(f"{folder}/datasets.parquet")
+    cells = [(4, 1, 12, 0.1, 1), (4, 2, 3, 0.0, 2), (4, 1, 3, -2.0, 3), (4, 3, 3, 5.0, 4)]  # the last one lies outside
+    spark.createDataFrame(cells, "dataset_id long, i long, j long, v double, seq long").selectExpr(
+        "*", "timestamp'2026-06-01' as loaded_at"
+    ).write.parquet(f"{folder}/cells.parquet")
+
+    def lines(path):
+        return [r.line for r in text_src.read_text_lines(spark, path, 0).orderBy("line_no").collect()]
+
+    quality.export_matrix_text(spark, folder, f"{out}/plain")
+    assert lines(f"{out}/plain/text/dataset_id=4") == ["0 2 -2.0", "0 11 0.1", "1 2 0.0"]
+    assert lines(f"{out}/plain/text/dataset_id=6") == []
+    found = quality.matrix_transpose_text(spark, folder, f"{out}/turned").orderBy("line_no").collect()
+    assert [tuple(r) for r in found] == [(4, 0, 2, 0, -2.0), (4, 1, 2, 1, 0.0), (4, 2, 11, 0, 0.1)]
+    listed = {r.transpose_of: r for r in spark.read.parquet(f"{out}/turned/datasets").collect()}
+    assert {k: (r.n_rows, r.n_cols) for k, r in listed.items()} == {4: (12, 2), 6: (5, 3)}
+    assert not {r.dataset_id for r in listed.values()} & {d[0] for d in datasets}
+    assert lines(f"{out}/turned/text/dataset_id={listed[4].dataset_id}") == ["2 0 -2.0", "2 1 0.0", "11 0 0.1"]
+    assert lines(f"{out}/turned/text/dataset_id={listed[6].dataset_id}") == []
