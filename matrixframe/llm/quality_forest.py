@@ -188,10 +188,12 @@ def calibrate(marked: DataFrame) -> list[int]:
     """For each measure, the least anomaly to reject, from rows ``(anomaly, quality)`` with quality 0 or 1.
 
     The measure that tells bad from good best gets its limit first. Each further one must
-    find bad texts that the limits so far have missed.
+    find bad texts that the limits so far have missed. Without rows of both kinds nothing is rejected.
     """
     limits = [STEPS + 1] * measures(np.zeros((1, len(COUNTS)), np.int64)).shape[1]
     total = {row.quality: row["count"] for row in marked.groupBy("quality").count().collect()}
+    if len(total) < 2:
+        return limits
     while True:
         seen = np.zeros((2, len(limits), STEPS + 2))
         left = marked.where(~_over(limits)).select("quality", F.posexplode("anomaly"))

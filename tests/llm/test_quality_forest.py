@@ -51,3 +51,9 @@ def test_query_rejects_what_labels_call_bad(spark, tmp_path):
     assert len(found) == len(rows)
     assert all(found[i].base_failed and not found[i].kept for i in (1000, 1001, 1002))
     assert [found[i].kept for i in range(400)] == [i % 10 > 0 for i in range(400)]
+
+
+def test_labels_of_one_kind_reject_nothing(spark):
+    for quality in (0, 1):
+        marked = spark.createDataFrame([([k, 1, 2, 3],) for k in range(50)], "anomaly array<int>").selectExpr("anomaly", f"{quality} as quality")
+        assert set(quality_forest.calibrate(marked)) == {quality_forest.STEPS + 1}
