@@ -1,8 +1,8 @@
 """Fingerprints of texts that tell how much of one text is in another, however unequal their lengths.
 
 A fingerprint holds every hash of a text's five-word runs that lies below a fixed share of all
-hashes. So the fingerprint of two texts together is the union of theirs, and common
-runs show in both. A text whose runs all lie above keeps its least hash.
+hashes, so common runs show in both. A text whose runs all lie above keeps its least hash.
+``merged`` gives the fingerprint of several texts together from theirs.
 """
 
 from __future__ import annotations
@@ -32,11 +32,21 @@ def with_sketch(df: DataFrame, text: Column, into: str) -> DataFrame:
         F.size(w) >= RUN_WORDS,
         F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - RUN_WORDS, F.lit(0))), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(RUN_WORDS)))),
     ).when(F.size(w) > 0, F.array(F.xxhash64(w)))
-    limit = int(-(2**63) + SHARE * 2**64)
     df = df.withColumn(held, words(text)).withColumn(into, F.coalesce(runs, F.array().cast("array<long>"))).drop(held)
-    low = F.filter(into, lambda h: h < limit)
-    least = F.when(F.size(into) > 0, F.array(F.array_min(into))).otherwise(F.array().cast("array<long>"))
-    return df.withColumn(into, F.sort_array(F.array_distinct(F.when(F.exists(into, lambda h: h < limit), low).otherwise(least))))
+    return df.withColumn(into, _kept(F.col(into)))
+
+
+def _kept(hashes: Column) -> Column:
+    """The hashes below the fixed share, or else the least one."""
+    limit = int(-(2**63) + SHARE * 2**64)
+    low = F.filter(hashes, lambda h: h < limit)
+    least = F.when(F.size(hashes) > 0, F.array(F.array_min(hashes))).otherwise(F.array().cast("array<long>"))
+    return F.sort_array(F.array_distinct(F.when(F.exists(hashes, lambda h: h < limit), low).otherwise(least)))
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The sketch of all runs of two texts, from their sketches."""
+    return _kept(F.array_union(a, b))
 
 
 def fingerprint(sketch: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+from pyspark.sql import functions as F
+
 from matrixframe.llm import fingerprints
 
 
@@ -47,3 +49,17 @@ def test_odd_tables(spark, tmp_path):
     assert one.edited_sha256 == hashlib.sha256(b"abc dab").hexdigest() and one.near_next == 1
     write(spark, f"{tmp_path}/same", [(5, "abc def", None), (5, "abc def", None), (5, "x", None), (None, "y", None), (None, None, None)])
     assert fingerprints.document_fingerprints(spark, f"{tmp_path}/same").count() == 5
+
+
+def test_sketches_merge_into_that_of_all_runs(spark):
+    # Four-word texts are one run each, so many have only a hash above the fixed share.
+    texts = ["", None, *(f"w{k} a b c" for k in range(20)), *(" ".join(f"x{k}y{n}" for n in range(40)) for k in range(3))]
+    rows = fingerprints.with_sketch(spark.createDataFrame([(t,) for t in texts], "text string"), F.col("text"), "sketch").collect()
+    limit = -(2**63) + fingerprints.SHARE * 2**64
+    sketches = [r.sketch for r in rows]
+    pairs = [(a, b) for a in sketches for b in sketches]
+    found = spark.createDataFrame(pairs, "a array<long>, b array<long>").select("a", "b", fingerprints.merged(F.col("a"), F.col("b")).alias("m"))
+    for r in found.collect():
+        together = sorted({*r.a, *r.b})
+        assert r.m == ([h for h in together if h < limit] or together[:1])
+    assert any(s and s[0] >= limit for s in sketches) and any(s and s[0] < limit for s in sketches)
