@@ -28,3 +28,10 @@ def test_gram_cells_leave_their_task_finished(spark):
     assert "Aggregate" not in plan(gram)
     # One part or many, the cells are the same.
     assert same_cells(gram, products.gram(m, K, work_budget=100))
+
+
+def test_last_factor_of_a_power_leaves_its_task_finished(spark):
+    m = banded(spark)
+    cube = products.power(m, K, 3)
+    assert "Aggregate" not in plan(cube)
+    assert same_cells(cube, products.power(m, K, 3, work_budget=100))
