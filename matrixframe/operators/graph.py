@@ -11,17 +11,24 @@ them are expanded, so no task ever lists all ``n * n`` candidate pairs.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
+from matrixframe.functions.paths import distances
 from matrixframe.operators.components import connected_components
 from matrixframe.operators.grid import index_range
-from matrixframe.operators.products import DEFAULT_WORK_BUDGET, inner_join_spread
+from matrixframe.operators.products import DEFAULT_WORK_BUDGET, inner_join_spread, matmul
 from matrixframe.session import stage_table
 
 # Levels of a path search that go one edge further each; then the length doubles.
 SINGLE_STEPS = 16
+# Tasks that one graph's edges are copied to for a path search.
+MOST_SEARCHES = 64
+# Above any vertex number, and exact as a double with one added.
+ROUTE = float(1 << 50)
 
 
 def adjacency(edges: DataFrame, vertices: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,29 +48,27 @@ def adjacency(edges: DataFrame, vertices: DataFrame, keys: list[str]) -> DataFra
     )
 
 
-def _two_hop_join(adj: DataFrame, keys: list[str], work_budget: int) -> DataFrame:
-    left = adj.select(*keys, "i", F.col("j").alias("k"))
-    right = adj.select(*keys, F.col("i").alias("k"), "j")
-    return inner_join_spread(left, right, keys, ["i"], ["j"], work_budget).select(*keys, "i", "j")
+def _and_staying(m: DataFrame, keys: list[str], weight: float = 1.0) -> DataFrame:
+    """The edges of ``m`` and a step of weight ``weight`` from each target to itself, as ``(keys, i, j, v)``."""
+    edges = m.select(*keys, "i", "j", F.lit(1.0).alias("v"))
+    return edges.unionByName(m.select(*keys, F.col("j").alias("i"), "j").distinct().withColumn("v", F.lit(weight)))
 
 
 def two_hop_counts(adj: DataFrame, keys: list[str], work_budget: int = DEFAULT_WORK_BUDGET) -> DataFrame:
     """Number of two-edge walks ``i -> k -> j`` per pair that has one."""
-    return _two_hop_join(adj, keys, work_budget).groupBy(*keys, "i", "j").agg(F.count(F.lit(1)).alias("walks"))
+    edges = adj.select(*keys, "i", "j", F.lit(1.0).alias("v"))
+    return matmul(edges, edges, keys, work_budget).select(*keys, "i", "j", F.col("v").cast("bigint").alias("walks"))
 
 
 def two_hop_reach(adj: DataFrame, keys: list[str], work_budget: int = DEFAULT_WORK_BUDGET) -> DataFrame:
-    """Walks of one or two edges per pair: ``A + A.A``; every listed pair is reachable."""
-    one = adj.select(*keys, "i", "j", F.lit(1).cast("bigint").alias("walks"))
-    two = two_hop_counts(adj, keys, work_budget)
-    return one.unionByName(two).groupBy(*keys, "i", "j").agg(F.sum("walks").cast("bigint").alias("walks"))
+    """Walks of one or two edges per pair: ``A + A.A = A.(A + I)``; every listed pair is reachable."""
+    edges = adj.select(*keys, "i", "j", F.lit(1.0).alias("v"))
+    return matmul(edges, _and_staying(adj, keys), keys, work_budget).select(*keys, "i", "j", F.col("v").cast("bigint").alias("walks"))
 
 
 def reached_pairs(adj: DataFrame, keys: list[str], work_budget: int = DEFAULT_WORK_BUDGET) -> DataFrame:
     """Distinct ``(keys, i, j)``, ``i != j``, joined by a walk of one or two edges."""
-    one = adj.select(*keys, "i", "j")
-    two = _two_hop_join(adj, keys, work_budget)
-    return one.unionByName(two).where(F.col("i") != F.col("j")).distinct()
+    return two_hop_reach(adj, keys, work_budget).where(F.col("i") != F.col("j")).select(*keys, "i", "j")
 
 
 def _blocked_targets(reached: DataFrame, vertices: DataFrame, keys: list[str], exempt_antidiagonal: bool) -> DataFrame:
@@ -171,13 +176,12 @@ def critical_edges(adj: DataFrame, keys: list[str], work_budget: int = DEFAULT_W
     """
     edges = stage_table(adj.select(*keys, "i", "j"), "graph-edges")
     plain = edges.where("i <> j")
-    over = inner_join_spread(
-        plain.withColumnRenamed("j", "k"), plain.withColumnRenamed("i", "k"), keys, ["i"], ["j"], work_budget
-    ).where("i <> j").select(*keys, "i", "j", "k")
-    routes = plain.withColumn("k", F.lit(None).cast("bigint")).unionByName(over)
-    single = routes.groupBy(*keys, "i", "j").agg(F.count(F.lit(1)).alias("routes"), F.max("k").alias("k")).where("routes = 1")
+    # A route adds ROUTE and the vertex it goes over, which is its target for the direct edge. Below twice ROUTE there is one route.
+    over = plain.select(*keys, "i", "j", (F.col("j") + F.lit(ROUTE)).alias("v"))
+    routes = matmul(over, _and_staying(plain, keys), keys, work_budget).where("i <> j")
+    single = routes.where(F.col("v") < 2 * ROUTE).select(*keys, "i", "j", (F.col("v") - ROUTE).cast("bigint").alias("k"))
     edge = lambda i, j: F.struct(F.col(i).alias("i"), F.col(j).alias("j"))
-    used = F.when(F.col("k").isNull(), F.array(edge("i", "j"))).otherwise(F.array(edge("i", "k"), edge("k", "j")))
+    used = F.when(F.col("k") == F.col("j"), F.array(edge("i", "j"))).otherwise(F.array(edge("i", "k"), edge("k", "j")))
     lost = single.select(*keys, F.explode(used).alias("e")).groupBy(*keys, "e.i", "e.j").agg(F.count(F.lit(1)).alias("lost_pairs"))
     return edges.join(lost, [*keys, "i", "j"], "left").select(*keys, "i", "j", F.coalesce("lost_pairs", F.lit(0)).cast("bigint").alias("lost_pairs"))
 
@@ -216,9 +220,41 @@ def hop_distances(
     max_hops: int | None = None,
     work_budget: int = DEFAULT_WORK_BUDGET,
 ) -> DataFrame:
-    """Shortest directed distance of every pair ``i != j`` joined by a path.
+    """Shortest directed distance of every pair ``i != j`` joined by a path of up to ``max_hops`` edges.
 
-    A breadth-first search from all sources of all graphs at once: each level
+    Graphs are searched breadth-first from many sources at once: a task has some of a graph's sources, with up to
+    ``work_budget`` pairs, and its edges. Only edges cross the network, and finished distances come out. A graph that would take more than
+    ``MOST_SEARCHES`` such tasks is searched level by level with all its edges dealt out, see ``_distances_by_level``.
+    """
+    edges = stage_table(adj.where(F.col("i") != F.col("j")).select(*keys, "i", "j").distinct(), "graph-edges")
+    ends = F.greatest(F.max("i"), F.max("j")) - F.least(F.min("i"), F.min("j")) + 1
+    edge_count = F.count(F.lit(1))
+    # No more sources than edges, and no more targets.
+    pairs = F.least(edge_count, ends).cast("double") * F.least(edge_count, ends)
+    searches = stage_table(edges.groupBy(*keys).agg(F.ceil(pairs / max(1, work_budget)).alias("__searches")), "graph-searches")
+    small = edges.join(searches.where(F.col("__searches") <= MOST_SEARCHES), keys)
+    parts = small.select(*keys, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__searches") - 1)).alias("__part"), "__searches", "i", "j")
+
+    def search(table: pa.Table) -> pa.Table:
+        part, of, i, j = (table[c].to_numpy() for c in ("__part", "__searches", "i", "j"))
+        source, target, hops = distances(i, j, int(part[0]), int(of[0]), max_hops)
+        return pa.table({**{k: pa.repeat(table[k][0], len(hops)) for k in keys}, "i": source, "j": target, "hops": hops})
+
+    schema = StructType(
+        [f for f in edges.schema.fields if f.name in keys] + [StructField("i", LongType()), StructField("j", LongType()), StructField("hops", IntegerType())]
+    )
+    found = parts.groupBy(*keys, "__part").applyInArrow(search, schema)
+    large = searches.where(F.col("__searches") > MOST_SEARCHES)
+    if large.isEmpty():
+        return found
+    rest = stage_table(edges.join(large.select(*keys), keys), "graph-edges")
+    return found.unionByName(_distances_by_level(rest, keys, max_hops, work_budget))
+
+
+def _distances_by_level(edges: DataFrame, keys: list[str], max_hops: int | None, work_budget: int) -> DataFrame:
+    """Distances in graphs too large to be searched in single tasks.
+
+    Each level
     joins the newest frontier with the edges and keeps the targets not seen
     before. After ``SINGLE_STEPS`` levels only long paths are left, and the
     known length L doubles instead: a path of up to 2 L edges is one of exactly
@@ -226,7 +262,6 @@ def hop_distances(
     folder, so a lost executor recomputes at most one level.
     Stops when no new pair appears, or after ``max_hops`` levels.
     """
-    edges = stage_table(adj.where(F.col("i") != F.col("j")).select(*keys, "i", "j").distinct(), "graph-edges")
     pair = [*keys, "src", "dst"]
     known = edges.select(*keys, F.col("i").alias("src"), F.col("j").alias("dst"), F.lit(1).alias("hops"))
     frontier, hops = known, 1

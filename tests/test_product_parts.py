@@ -35,3 +35,11 @@ def test_last_factor_of_a_power_leaves_its_task_finished(spark):
     cube = products.power(m, K, 3)
     assert "Aggregate" not in plan(cube)
     assert same_cells(cube, products.power(m, K, 3, work_budget=100))
+
+
+def test_closure_is_searched_without_passing_pairs_on(spark):
+    edges = banded(spark).where("d < 2")
+    found = graph.hop_distances(edges, K)
+    # Level by level, the pairs known so far were joined again and again.
+    assert "Join" not in plan(found).replace("BroadcastHashJoin", "")
+    assert same_cells(found, graph.hop_distances(edges, K, work_budget=1))
