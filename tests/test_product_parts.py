@@ -43,3 +43,10 @@ def test_closure_is_searched_without_passing_pairs_on(spark):
     # Level by level, the pairs known so far were joined again and again.
     assert "Join" not in plan(found).replace("BroadcastHashJoin", "")
     assert same_cells(found, graph.hop_distances(edges, K, work_budget=1))
+
+
+def test_short_distances_leave_their_task_finished(spark):
+    edges = banded(spark).where("d < 2")
+    near = graph.hop_distances(edges, K, max_hops=3)
+    assert "Aggregate" not in plan(near)
+    assert same_cells(near, graph.hop_distances(edges, K, max_hops=3, work_budget=1))
