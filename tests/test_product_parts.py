@@ -50,3 +50,10 @@ def test_short_distances_leave_their_task_finished(spark):
     near = graph.hop_distances(edges, K, max_hops=3)
     assert "Aggregate" not in plan(near)
     assert same_cells(near, graph.hop_distances(edges, K, max_hops=3, work_budget=1))
+
+
+def test_diameter_needs_one_sum_over_finished_distances(spark):
+    edges, vertices = banded(spark).where("d < 2"), spark.sql("SELECT 1 AS m, 40L AS n")
+    far = graph.diameter(graph.hop_distances(edges, K), vertices, K)
+    assert "anti" not in plan(far).lower()
+    assert same_cells(far, graph.diameter(graph.hop_distances(edges, K, work_budget=1), vertices, K))
