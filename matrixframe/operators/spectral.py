@@ -2,7 +2,8 @@
 
 ``sigma(A)`` is the square root of the largest eigenvalue of ``G = A-transpose . A``,
 which is never formed: each step multiplies a vector by A and then by its transpose, both as joins and
-sums. All matrices take their steps together, and one that has settled leaves the joins.
+sums. Matrices of up to ``MOST_CELLS`` cells take all their steps in one task each. Larger ones take them together as Spark jobs,
+and one that has settled leaves the joins.
 
 A step leaves two numbers for each matrix. They extend a small tridiagonal matrix whose
 largest eigenvalue approaches that of G from below. Its eigenvector also tells how far off that value can be, and a matrix has
@@ -13,7 +14,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,8 @@ from matrixframe.session import stage_table
 
 # Greatest relative error of the eigenvalue by the estimate, which can be far too low while the next eigenvalue is still unclear.
 TOLERANCE = 1e-8
+# Cells of a matrix that one task holds.
+MOST_CELLS = 4_000_000
 
 
 def top_eigenvalue(alphas: np.ndarray, betas: np.ndarray) -> tuple[float, float]:
@@ -41,11 +45,51 @@ def _top(alphas: pd.Series, betas: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([top_eigenvalue(a, b) for a, b in zip(alphas, betas)], columns=["top", "error"])
 
 
-def largest_singular_value(m: DataFrame, shapes: DataFrame, keys: list[str], tolerance: float = TOLERANCE) -> DataFrame:
+def singular_value(i: np.ndarray, j: np.ndarray, v: np.ndarray, x: np.ndarray, tolerance: float) -> float:
+    """The largest singular value of the cells ``(i, j, v)``; ``x`` is each cell's column in the first vector."""
+    i = np.unique(i, return_inverse=True)[1]
+    _, first, j = np.unique(j, return_index=True, return_inverse=True)
+    x = x[first] / np.linalg.norm(x[first])
+    before, alphas, betas = np.zeros_like(x), [], [0.0]
+    while True:
+        w = np.bincount(j, v * np.bincount(i, v * x[j])[i])
+        alphas.append(float(x @ w))
+        rest = w - alphas[-1] * x - betas[-1] * before
+        betas.append(float(np.linalg.norm(rest)))
+        top, error = top_eigenvalue(np.array(alphas), np.array(betas[1:]))
+        if error <= tolerance * top:
+            return top**0.5
+        x, before = rest / betas[-1], x
+
+
+def largest_singular_value(
+    m: DataFrame, shapes: DataFrame, keys: list[str], tolerance: float = TOLERANCE, most_cells: int = MOST_CELLS
+) -> DataFrame:
     """``(keys, sigma)`` for every key of ``shapes``; 0 when a matrix has no non-zero cell."""
     cells = stage_table(drop_zeros(m.select(*keys, "i", "j", "v")), "matrix-cells")
-    # The pseudorandom start is not orthogonal to the vector sought.
-    start = cells.select(*keys, "j").distinct().withColumn("x", 0.5 + F.pmod(F.xxhash64("j"), F.lit(1_000_003)) / 1_000_003)
+    sizes = stage_table(cells.groupBy(*keys).agg((F.count(F.lit(1)) > most_cells).alias("large")), "matrix-sizes")
+
+    def solve(table: pa.Table) -> pa.Table:
+        sigma = singular_value(*(table[c].to_numpy() for c in ("i", "j", "v", "x")), tolerance)
+        return pa.table({**{k: table[k][:1] for k in keys}, "sigma": [sigma]})
+
+    small = cells.join(sizes.where("not large"), keys).select(*keys, "i", "j", F.col("v").cast("double").alias("v"), _start("j").alias("x"))
+    schema = StructType([f for f in cells.schema.fields if f.name in keys]).add("sigma", "double")
+    found = stage_table(small.groupBy(*keys).applyInArrow(solve, schema), "singular-values")
+    large = sizes.where("large").select(*keys)
+    if not large.isEmpty():
+        found = found.unionByName(_in_steps(stage_table(cells.join(large, keys), "matrix-cells"), keys, tolerance))
+    return shapes.select(*keys).join(found, keys, "left").select(*keys, F.coalesce("sigma", F.lit(0.0)).alias("sigma"))
+
+
+def _start(column: str) -> Column:
+    """The pseudorandom start, which is not orthogonal to the vector sought."""
+    return 0.5 + F.pmod(F.xxhash64(column), F.lit(1_000_003)) / 1_000_003
+
+
+def _in_steps(cells: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
+    """``(keys, sigma)`` of matrices of any size, one step of all at a time."""
+    start = cells.select(*keys, "j").distinct().withColumn("x", _start("j"))
     lengths = start.groupBy(*keys).agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("length"))
     vectors = start.join(lengths, keys).select(*keys, "j", (F.col("x") / F.col("length")).alias("x"), F.lit(0.0).alias("before"))
     none = F.array().cast("array<double>")
@@ -79,4 +123,4 @@ def largest_singular_value(m: DataFrame, shapes: DataFrame, keys: list[str], tol
     found = settled[0]
     for more in settled[1:]:
         found = found.unionByName(more)
-    return shapes.select(*keys).join(found, keys, "left").select(*keys, F.coalesce("sigma", F.lit(0.0)).alias("sigma"))
+    return found

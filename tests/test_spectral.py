@@ -34,3 +34,18 @@ def test_no_cells_at_all(spark):
     none = spark.createDataFrame([], "k long, i long, j long, v double")
     found = largest_singular_value(none, spark.createDataFrame([(1, 2, 2)], "k long, n_rows long, n_cols long"), ["k"])
     assert [tuple(r) for r in found.collect()] == [(1, 0.0)]
+
+
+def test_small_matrices_are_solved_in_one_task_and_agree_with_single_steps(spark):
+    rng = np.random.default_rng(5)
+    rows = [(m, int(i), int(j), float(rng.normal())) for m in (1, 2) for i, j in {tuple(rng.integers(0, 12, 2)) for _ in range(60)}]
+    cells = spark.createDataFrame(rows, "m long, i long, j long, v double")
+    shapes = spark.createDataFrame([(1,), (2,), (3,)], "m long")
+    tasks = {r.m: r.sigma for r in largest_singular_value(cells, shapes, ["m"]).collect()}
+    steps = {r.m: r.sigma for r in largest_singular_value(cells, shapes, ["m"], most_cells=0).collect()}
+    for m in (1, 2):
+        a = np.zeros((12, 12))
+        for _, i, j, v in (r for r in rows if r[0] == m):
+            a[i, j] = v
+        assert np.isclose(tasks[m], np.linalg.norm(a, 2), rtol=1e-6) and np.isclose(steps[m], tasks[m], rtol=1e-6)
+    assert tasks[3] == steps[3] == 0
