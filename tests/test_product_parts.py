@@ -57,3 +57,14 @@ def test_diameter_needs_one_sum_over_finished_distances(spark):
     far = graph.diameter(graph.hop_distances(edges, K), vertices, K)
     assert "anti" not in plan(far).lower()
     assert same_cells(far, graph.diameter(graph.hop_distances(edges, K, work_budget=1), vertices, K))
+
+
+def test_norm_of_a_wide_product_is_estimated_from_few_places(spark):
+    m = banded(spark, 600)
+    exact = products.matmul(m, m, K).agg(F.sqrt(F.sum(F.col("v") * F.col("v")))).first()[0]
+    small = products.product_norm_estimate(m, m, K)
+    assert abs(small.first().est_norm - exact) <= 1e-9 * exact
+    folded = products.product_norm_estimate(m, m, K, places=256)
+    assert abs(folded.first().est_norm - exact) < 0.25 * exact
+    # One product and one sum of squares; no second product over the inner index.
+    assert plan(small).count("CoGroups") == 1
