@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from matrixframe.operators import graph, products
+from matrixframe.operators import graph, products, similarity
 
 K = ["m"]
 
@@ -68,3 +68,9 @@ def test_norm_of_a_wide_product_is_estimated_from_few_places(spark):
     assert abs(folded.first().est_norm - exact) < 0.25 * exact
     # One product and one sum of squares; no second product over the inner index.
     assert plan(small).count("CoGroups") == 1
+
+
+def test_only_the_best_partners_of_columns_leave_a_task(spark):
+    # Window and parts only: pairs are not summed across the network.
+    found = similarity.similar_columns(banded(spark), K, 3)
+    assert "Aggregate" not in plan(found) and found.groupBy("p").count().where("count > 3").isEmpty()

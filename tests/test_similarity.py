@@ -38,6 +38,8 @@ def check(found, wanted: dict[int, dict[tuple[int, int], float]], most: int) ->
 @pytest.mark.parametrize("light", [0, 6, 512])
 def test_best_partners_of_random_columns(spark, monkeypatch, light):
     monkeypatch.setattr(similarity, "LIGHT_ROW", light)
+    # Smaller limits are for matrices with very wide rows.
+    monkeypatch.setattr(similarity, "WIDEST_ROW", similarity.WIDEST_ROW if light == 512 else 0)
     rng = np.random.default_rng(light)
     wanted = {}
     for key in range(8):
