@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matrixframe.operators import graph, products, similarity
 
@@ -74,3 +75,12 @@ def test_only_the_best_partners_of_columns_leave_a_task(spark):
     # Window and parts only: pairs are not summed across the network.
     found = similarity.similar_columns(banded(spark), K, 3)
     assert "Aggregate" not in plan(found) and found.groupBy("p").count().where("count > 3").isEmpty()
+
+
+def test_cells_go_only_to_parts_where_they_meet_others(spark):
+    # A diagonal matrix times itself: each cell meets a single other one, however many parts there are.
+    m = spark.range(64).select(F.lit(1).alias("m"), F.col("id").alias("i"), F.col("id").alias("k"))
+    received = products.by_parts(
+        m, m.withColumnRenamed("i", "j"), K, lambda a, b: {"cells": [a.num_rows + b.num_rows]}, StructType().add("cells", "long"), work_budget=1
+    )
+    assert received.agg(F.sum("cells")).first()[0] == 128
