@@ -42,3 +42,17 @@ def distances(
     hops[own] = 0
     pairs = np.flatnonzero(hops)
     return vertices[sources[pairs // n]], vertices[pairs % n], hops[pairs]
+
+
+def gaps(source: np.ndarray, target: np.ndarray, n: int, skip_opposite: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(source, lo, hi)``: runs of vertices in ``[0, n)`` that are neither the source nor among its targets.
+
+    With ``skip_opposite``, ``n - 1 - source`` is left out as well.
+    """
+    sources = np.unique(source)
+    fixed = [sources, np.full(len(sources), -1), np.full(len(sources), n)] + ([n - 1 - sources] if skip_opposite else [])
+    source, target = np.concatenate([source, *[sources] * len(fixed)]), np.concatenate([target, *fixed])
+    order = np.lexsort((target, source))
+    source, target = source[order], target[order]
+    free = np.flatnonzero((source[1:] == source[:-1]) & (np.diff(target) > 1))
+    return source[free], target[free] + 1, target[free + 1] - 1

@@ -5,7 +5,7 @@ per distinct directed edge, and a vertex table ``(keys..., n)``. Vertices
 without edges exist only through ``n``.
 
 Quadratic answers (unreachable pairs) are produced output-sensitively: per
-source vertex, the targets it reaches are sorted and only the gaps between
+source vertex, the targets it reaches are sorted where they are found and only the gaps between
 them are expanded, so no task ever lists all ``n * n`` candidate pairs.
 """
 
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
-from matrixframe.functions.paths import distances
+from matrixframe.functions.paths import distances, gaps
 from matrixframe.operators.components import connected_components
 from matrixframe.operators.grid import index_range
-from matrixframe.operators.products import DEFAULT_WORK_BUDGET, inner_join_spread, matmul
+from matrixframe.operators.products import DEFAULT_WORK_BUDGET, by_parts, inner_join_spread, matmul, part_sums
 from matrixframe.session import stage_table
 
 # Levels of a path search that go one edge further each; then the length doubles.
@@ -71,16 +71,6 @@ def reached_pairs(adj: DataFrame, keys: list[str], work_budget: int = DEFAULT_WO
     return two_hop_reach(adj, keys, work_budget).where(F.col("i") != F.col("j")).select(*keys, "i", "j")
 
 
-def _blocked_targets(reached: DataFrame, vertices: DataFrame, keys: list[str], exempt_antidiagonal: bool) -> DataFrame:
-    """Per source: reached targets plus the targets that never fail, plus sentinels -1 and n. Some come twice."""
-    sources = index_range(vertices.select(*keys, "n"), "n", "i")
-    fixed = [F.col("i"), F.lit(-1).cast("bigint"), F.col("n")]
-    if exempt_antidiagonal:
-        fixed.append(F.col("n") - 1 - F.col("i"))
-    markers = sources.select(*keys, "i", F.explode(F.array(*fixed)).alias("j"))
-    return markers.unionByName(reached.select(*keys, "i", "j"))
-
-
 def failing_gaps(
     adj: DataFrame,
     vertices: DataFrame,
@@ -91,16 +81,25 @@ def failing_gaps(
     """Runs of failing targets per source: ``(keys, i, lo, hi)`` with ``lo <= hi``.
 
     A pair fails when ``i != j``, there is no walk of one or two edges, and
-    (with the exemption) ``i + j != n - 1``. The window runs per source and
-    holds at most ``n + 3`` rows.
+    (with the exemption) ``i + j != n - 1``. The task that finds all targets of a source also finds the gaps between
+    them, so reached pairs are never passed on.
     """
-    blocked = _blocked_targets(reached_pairs(adj, keys, work_budget), vertices, keys, exempt_antidiagonal)
-    w = Window.partitionBy(*keys, "i").orderBy("j")
-    return (
-        blocked.withColumn("__prev", F.lag("j").over(w))
-        .where(F.col("j") - F.col("__prev") > 1)
-        .select(*keys, "i", (F.col("__prev") + 1).alias("lo"), (F.col("j") - 1).alias("hi"))
-    )
+    sizes = vertices.select(*keys, F.col("n").cast("bigint").alias("n")).distinct()
+    edges = adj.select(*keys, "i", F.col("j").alias("k"), F.lit(1.0).alias("v")).join(sizes, keys)
+    onward = _and_staying(adj, keys).withColumnRenamed("i", "k")
+
+    def missed(a: pa.Table, b: pa.Table) -> dict:
+        source, target, _ = part_sums(a, b)
+        return dict(zip(("i", "lo", "hi"), gaps(source, target, a["n"][0].as_py(), exempt_antidiagonal)))
+
+    found = by_parts(edges, onward, keys, missed, StructType().add("i", "long").add("lo", "long").add("hi", "long"), work_budget, whole_rows=True)
+    # Sources without edges miss every target.
+    idle = index_range(sizes, "n", "i").join(adj.select(*keys, "i").distinct(), [*keys, "i"], "left_anti")
+    fixed = [F.lit(-1).cast("bigint"), F.col("i"), F.col("n")] + ([F.col("n") - 1 - F.col("i")] if exempt_antidiagonal else [])
+    ends = F.array_sort(F.array(*fixed))
+    between = F.arrays_zip((F.slice(ends, 1, len(fixed) - 1)).alias("before"), (F.slice(ends, 2, len(fixed) - 1)).alias("after"))
+    alone = idle.select(*keys, "i", F.inline(between).alias("before", "after")).where("after - before > 1")
+    return found.unionByName(alone.select(*keys, "i", (F.col("before") + 1).alias("lo"), (F.col("after") - 1).alias("hi")))
 
 
 def unreachable_pairs(
@@ -111,8 +110,8 @@ def unreachable_pairs(
     work_budget: int = DEFAULT_WORK_BUDGET,
 ) -> DataFrame:
     """Ordered pairs of distinct vertices with no walk of one or two edges."""
-    gaps = failing_gaps(adj, vertices, keys, exempt_antidiagonal, work_budget)
-    return gaps.select(*keys, "i", F.explode(F.sequence("lo", "hi")).alias("j"))
+    runs = failing_gaps(adj, vertices, keys, exempt_antidiagonal, work_budget)
+    return runs.select(*keys, "i", F.explode(F.sequence("lo", "hi")).alias("j"))
 
 
 def shallow_verdict(

@@ -80,7 +80,7 @@ def inner_join_spread(
     return salted(a, a_cols, "a", "b").join(salted(b, b_cols, "b", "a"), [*on, *salts]).drop(*salts)
 
 
-def _part_counts(a: DataFrame, b: DataFrame, keys: list[str], work_budget: int) -> DataFrame:
+def _part_counts(a: DataFrame, b: DataFrame, keys: list[str], work_budget: int, whole_rows: bool) -> DataFrame:
     """``(keys, __across, __down)``: into how many parts the rows and columns of each product are cut.
 
     Of the ways to cut a product into as many parts as it needs, the one that copies the fewest cells is taken. A column of A with ``na`` cells
@@ -109,7 +109,7 @@ def _part_counts(a: DataFrame, b: DataFrame, keys: list[str], work_budget: int)
         filled = F.least(across, F.col("__js")) * F.least(down, F.col("__is"))
         return F.struct((-filled).alias("filled"), (F.get("__copies_a", s) + F.get("__copies_b", halvings - s)).alias("copies"), across.alias("across"))
 
-    best = F.array_min(F.transform(F.sequence(F.lit(0), halvings), way))
+    best = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(0) if whole_rows else halvings), way))
     cut = sizes.select(*keys, parts.alias("__parts"), best["across"].cast("int").alias("__across"))
     return stage_table(cut.select(*keys, F.ceil(F.col("__parts") / F.col("__across")).cast("int").alias("__down"), "__across"), "product-parts")
 
@@ -121,13 +121,14 @@ def by_parts(
     multiply: Callable[[pa.Table, pa.Table], dict],
     fields: StructType,
     work_budget: int = DEFAULT_WORK_BUDGET,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """What ``multiply`` makes of the rows of ``left (keys, i, k, ...)`` and columns of ``right (keys, k, j, ...)`` of each part.
 
     A part of a product that is cut gets only cells that can meet one of the other side there. ``multiply`` returns the columns ``fields``; the
-    keys are added. Both inputs are read several times.
+    keys are added. With ``whole_rows``, no row of the product is cut. Both inputs are read several times.
     """
-    counts = _part_counts(left, right, keys, work_budget)
+    counts = _part_counts(left, right, keys, work_budget, whole_rows)
     place = lambda side, c, n, into: side.join(counts, keys).withColumn(into, F.pmod(F.xxhash64(c), F.col(n)).cast("int"))
     a, b = place(left, "i", "__down", "__row"), place(right, "j", "__across", "__column")
 

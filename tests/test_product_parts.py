@@ -84,3 +84,15 @@ def test_cells_go_only_to_parts_where_they_meet_others(spark):
         m, m.withColumnRenamed("i", "j"), K, lambda a, b: {"cells": [a.num_rows + b.num_rows]}, StructType().add("cells", "long"), work_budget=1
     )
     assert received.agg(F.sum("cells")).first()[0] == 128
+
+
+def test_gaps_between_targets_are_found_where_the_targets_are(spark):
+    # Vertices 40 to 44 have no edges.
+    edges, vertices = banded(spark).where("d < 2"), spark.sql("SELECT 1 AS m, 45L AS n")
+    for exempt in (False, True):
+        missed = graph.unreachable_pairs(edges, vertices, K, exempt)
+        assert "Window" not in plan(missed)
+        reached = {(r.i, r.j) for r in graph.two_hop_reach(edges, K).collect()}
+        expected = [(1, i, j) for i in range(45) for j in range(45) if i != j and (i, j) not in reached and not (exempt and i + j == 44)]
+        assert sorted(map(tuple, missed.collect())) == expected
+        assert same_cells(missed, graph.unreachable_pairs(edges, vertices, K, exempt, work_budget=100))
