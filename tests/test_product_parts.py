@@ -96,3 +96,11 @@ def test_gaps_between_targets_are_found_where_the_targets_are(spark):
         expected = [(1, i, j) for i in range(45) for j in range(45) if i != j and (i, j) not in reached and not (exempt and i + j == 44)]
         assert sorted(map(tuple, missed.collect())) == expected
         assert same_cells(missed, graph.unreachable_pairs(edges, vertices, K, exempt, work_budget=100))
+
+
+def test_exempt_pairs_need_no_sort_of_reached_pairs(spark):
+    # 0 reaches 1; 2 and 3 have no edges, and i + j = 3 is exempt.
+    edges, vertices = spark.sql("SELECT 1 AS m, 0L AS i, 1L AS j"), spark.sql("SELECT 1 AS m, 4L AS n")
+    missed = graph.unreachable_pairs(edges, vertices, K, True)
+    assert "Window" not in plan(missed)
+    assert sorted((r.i, r.j) for r in missed.collect()) == [(0, 2), (1, 0), (1, 3), (2, 0), (2, 3), (3, 1), (3, 2)]
