@@ -20,3 +20,10 @@ def test_tiles_are_packed_across_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     value = lambda i, j: i + 10.0 * j + 1 if i < 10 and j < 6 else 0.0
     assert found == {(a, b): [value(4 * a + p // 4, 4 * b + p % 4) for p in range(16)] for a in range(3) for b in range(2)}
+
+
+def test_writes_are_summed_in_as_many_partitions_as_configured(spark):
+    writes = spark.range(40).select(F.lit(1).alias("m"), (F.col("id") % 10).alias("i"), F.lit(0).alias("j"), F.lit(1.0).alias("v"), F.col("id").alias("seq"))
+    summed = cells.resolve_sum(writes.unionByName(writes), K)
+    assert summed.rdd.getNumPartitions() == 4
+    assert {r.v for r in summed.collect()} == {4.0}
