@@ -7,10 +7,14 @@ vertices without a way out need no care until the end, when ranks are scaled to
 The iteration carries what is still missing: it goes once more along the edges, is added to ``y``, and shrinks. If it is
 below ``e / n`` everywhere, all that can still follow is below ``e * y`` everywhere, since it spreads like the ``1 / n`` that ``y`` itself is made
 of. So each graph stops on a proven relative error.
+
+A graph that fits one task takes all its passes there, so its edges cross the network once. Larger ones take them as joins and sums.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +25,54 @@ from matrixframe.session import stage_table
 PASSES = 5
 
 
-def page_ranks(adj: DataFrame, vertices: DataFrame, keys: list[str], damping: float = 0.85, error: float = 1e-6) -> DataFrame:
+# Vertices and edges of a graph that is ranked in one task.
+TASK_SIZE = 4_000_000
+
+
+def _ranked(i: np.ndarray, j: np.ndarray, n: int, damping: float, error: float) -> np.ndarray:
+    """The ranks of all ``n`` vertices of one graph."""
+    out = np.bincount(i, minlength=n)
+    share = damping / out[i]
+    onward = lambda missing: np.bincount(j, share * missing[i], n)
+    y = np.full(n, 1 / (n - damping * np.count_nonzero(out)))
+    missing = 1 / n + onward(y) - y
+    y += missing
+    # Scaling the ranks doubles the error at most.
+    while np.abs(missing).max() * n > error / 2:
+        missing = onward(missing)
+        y += missing
+    return y / y.sum()
+
+
+def page_ranks(
+    adj: DataFrame, vertices: DataFrame, keys: list[str], damping: float = 0.85, error: float = 1e-6, task_size: int = TASK_SIZE
+) -> DataFrame:
     """``(keys, i, rank)`` for every vertex in ``[0, n)``, each within a relative ``error``."""
+    edges = adj.groupBy(*keys).agg(F.count(F.lit(1)).alias("__edges"))
+    fits = F.col("n") + F.coalesce("__edges", F.lit(0)) <= task_size
+    graphs = stage_table(
+        vertices.select(*keys, F.col("n").cast("bigint").alias("n")).where("n > 0").join(edges, keys, "left").select(*keys, "n", fits.alias("__fits")),
+        "graph-sizes",
+    )
+    small = graphs.where("__fits").select(*keys, "n")
+
+    def rank(graph: pa.Table, links: pa.Table) -> pa.Table:
+        n = graph["n"][0].as_py() if graph.num_rows else 0
+        ranks = _ranked(links["i"].to_numpy(), links["j"].to_numpy(), n, damping, error) if n else np.empty(0)
+        key = graph if n else links
+        return pa.table({**{k: pa.repeat(key[k][0], n) for k in keys}, "i": np.arange(n), "rank": ranks})
+
+    schema = ", ".join(f"{k} {vertices.schema[k].dataType.simpleString()}" for k in keys)
+    links = adj.select(*keys, F.col("i").cast("bigint").alias("i"), F.col("j").cast("bigint").alias("j")).join(small.select(*keys), keys, "left_semi")
+    found = small.groupBy(*keys).cogroup(links.groupBy(*keys)).applyInArrow(rank, f"{schema}, i long, rank double")
+    large = graphs.where("NOT __fits").select(*keys, "n")
+    if large.isEmpty():
+        return found
+    return found.unionByName(_ranks_by_joins(adj.join(large.select(*keys), keys, "left_semi"), large, keys, damping, error))
+
+
+def _ranks_by_joins(adj: DataFrame, vertices: DataFrame, keys: list[str], damping: float, error: float) -> DataFrame:
+    """Ranks of graphs too large for one task."""
     node = [*keys, "i"]
     out = adj.groupBy(*node).agg(F.count(F.lit(1)).alias("out"))
     links = stage_table(adj.select(*node, "j").join(out, node).select(*node, "j", (damping / F.col("out")).alias("share")), "rank-links")

@@ -83,3 +83,17 @@ def test_typed_graphs(spark, small):
         sums[r.dataset_id] = sums.get(r.dataset_id, 0.0) + r.rank
         assert r.rank >= 0.15 / sizes[r.dataset_id] * (1 - 1e-6)
     assert sums == {k: pytest.approx(1.0, abs=1e-9) for k, n in sizes.items() if n > 0}
+
+
+def test_small_graphs_take_all_passes_in_one_task(spark):
+    edges = [(1, 0, 1), (1, 1, 2), (1, 2, 0), (1, 2, 3), (1, 4, 4), (2, 0, 1), (2, 1, 0), (9, 0, 1)]
+    adj = spark.createDataFrame([(*e, 1.0) for e in edges], "m long, i long, j long, v double")
+    vertices = spark.createDataFrame([(1, 6), (2, 2), (3, 3), (4, 0)], "m long, n long")
+    ranks = page_ranks(adj, vertices, ["m"])
+    assert "Aggregate" not in ranks._jdf.queryExecution().executedPlan().toString()
+    found = {(r.m, r.i): r["rank"] for r in ranks.collect()}
+    assert sorted(found) == [(m, i) for m, n in ((1, 6), (2, 2), (3, 3)) for i in range(n)]
+    # Ranked by joins, they are the same.
+    for r in page_ranks(adj, vertices, ["m"], task_size=5).collect():
+        assert abs(found.pop((r.m, r.i)) / r["rank"] - 1) < 2e-6
+    assert not found
