@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from matrixframe.operators.grid import index_range
 from matrixframe.session import stage_table
 
-# Passes along the edges for each table written.
+# Passes along the edges before the error is checked, and for each table written.
 PASSES = 5
 
 
@@ -39,8 +39,9 @@ def _ranked(i: np.ndarray, j: np.ndarray, n: int, damping: float, error: float)
     y += missing
     # Scaling the ranks doubles the error at most.
     while np.abs(missing).max() * n > error / 2:
-        missing = onward(missing)
-        y += missing
+        for _ in range(PASSES):
+            missing = onward(missing)
+            y += missing
     return y / y.sum()
 
 
