@@ -162,3 +162,15 @@ def test_random_matrices_are_reproducible_and_bounded(spark, small):
         sd = math.sqrt(max(mean, 1.0))
         assert abs(counts.get(spec_id, 0) - mean) <= 4 * sd + 1
 
+
+
+def test_only_requested_operands_are_resolved(spark, small):
+    ready = requests._ready(spark, small, "matmul")
+    # Checked once: the valid requests no longer depend on the text lines.
+    assert "matrix_lines" not in ready._jdf.queryExecution().executedPlan().toString()
+    one = ready.select("left_id").limit(1).collect()[0].left_id
+    only = spark.createDataFrame([(one,)], "dataset_id long")
+    cells = requests.operand_cells(spark, small, only)
+    assert {r.dataset_id for r in cells.select("dataset_id").distinct().collect()} <= {one}
+    every = matrices.current_cells(spark, small).unionByName(text.text_matrix_cells(spark, small)).where(f"dataset_id = {one}")
+    assert_same_rows(cells.collect(), every.collect())
