@@ -56,3 +56,18 @@ def gaps(source: np.ndarray, target: np.ndarray, n: int, skip_opposite: bool) ->
     source, target = source[order], target[order]
     free = np.flatnonzero((source[1:] == source[:-1]) & (np.diff(target) > 1))
     return source[free], target[free] + 1, target[free + 1] - 1
+
+
+def components(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` vertices, the smallest one that undirected edges ``(i, j)`` join it to, itself included."""
+    root = np.arange(n)
+    while True:
+        a, b = root[i], root[j]
+        apart = a != b
+        if not apart.any():
+            return root
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        # Every root moves to the smallest root next to it, then each vertex to the end of its way.
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := root[root], root):
+            root = further

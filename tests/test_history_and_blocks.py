@@ -89,6 +89,19 @@ def test_blocks_of_random_matrices(spark, monkeypatch):
     assert got == {k: _blocks(cells) for k, cells in wanted.items()}
 
 
+@pytest.mark.parametrize("task_cells", [0, 12])
+def test_blocks_of_matrices_too_large_for_a_task(spark, monkeypatch, task_cells):
+    monkeypatch.setattr(blocks, "TASK_CELLS", task_cells)
+    test_blocks_of_random_matrices(spark, monkeypatch)
+
+
+def test_blocks_of_small_matrices_need_no_joins(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "connected_components", None)
+    m = spark.createDataFrame([(1, 4, 7, 1.0), (1, 2, 7, 2.0), (1, 3, 3, 3.0)], "dataset_id long, i long, j long, v double")
+    found = {tuple(r) for r in blocks.independent_blocks(m, KEYS).collect()}
+    assert found == {(1, 4, 7, 2, 1, 0, 1.0), (1, 2, 7, 2, 0, 0, 2.0), (1, 3, 3, 3, 0, 0, 3.0)}
+
+
 def test_blocks_of_typed_matrices(spark, small):
     expected = {tuple(r) for r in duck_rows(small, matrices.DROP_ZEROS_SQL)}
     found = matrices.independent_blocks(spark, small).collect()
